@@ -67,8 +67,17 @@ def exact_rate(
     return F.round(ratio, places).cast("double")
 
 
-def season_of_year(year: Column, first: int = 1995, length: int = 3) -> Column:
-    """Text label of the fixed-length season a calendar year falls in."""
-    return (F.lit(first) + F.lit(length) * F.floor((year - F.lit(first)) / length)).cast(
-        "bigint"
-    ).cast("string")
+def exact_rate_sql(numerator: str, denominator: str, places: int, multiplier: int = 1) -> str:
+    """DuckDB SQL for exact_rate in integer arithmetic: round half away from zero.
+
+    round(n/d, s) = sign(n) * sign(d) * floor((2 * 10^s * |n| + |d|) / (2 * |d|)) / 10^s,
+    computed on BIGINTs so no floating-point division can misround a tie.
+    """
+    scale = 10**places
+    num = f"(CAST({numerator} AS BIGINT) * {multiplier})"
+    den = f"CAST({denominator} AS BIGINT)"
+    return (
+        f"CASE WHEN {den} = 0 THEN NULL ELSE "
+        f"CAST(sign({num}) * sign({den}) * ((2 * {scale} * abs({num}) + abs({den})) // (2 * abs({den}))) AS DOUBLE)"
+        f" / {scale} END"
+    )

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.scalars import exact_rate, points_earned, result_letter
+from touchline.functions.scalars import exact_rate, exact_rate_sql, points_earned, result_letter
 from touchline.operators.ranking import null_safe_on
+from touchline.operators.staging import STG_MATCHES_SQL
 
 FINISHED = "FINISHED"
 FORM_LENGTH = 5
@@ -240,3 +241,136 @@ def mart_team_form_by_competition(stg_matches: DataFrame) -> DataFrame:
     return team_form(rows, by=("competition", "season")).select(
         "competition", "season", *MART_TEAM_FORM_COLUMNS
     )
+
+
+# DuckDB reference SQL over the raw tables, registered under their own names.
+CURRENT_RESULTS_SQL = f"""
+WITH m AS ({STG_MATCHES_SQL})
+SELECT * FROM m
+WHERE status = 'FINISHED' AND season = (SELECT max(season) FROM m WHERE status = 'FINISHED')
+"""
+
+
+def _sides_sql(source: str, keep: str = "") -> str:
+    return f"""
+    SELECT {keep} match_id, match_date, match_day, home_team AS team,
+           home_score AS goals_scored, away_score AS goals_conceded, 'HOME' AS venue FROM {source}
+    UNION ALL
+    SELECT {keep} match_id, match_date, match_day, away_team AS team,
+           away_score AS goals_scored, home_score AS goals_conceded, 'AWAY' AS venue FROM {source}
+    """
+
+
+def _team_matches_sql(source: str, keep: str = "") -> str:
+    return f"""
+    SELECT {keep} match_id, match_date, match_day, team, goals_scored, goals_conceded,
+           CASE WHEN goals_scored > goals_conceded THEN 'W'
+                WHEN goals_scored = goals_conceded THEN 'D' ELSE 'L' END AS result,
+           CASE WHEN goals_scored > goals_conceded THEN 3
+                WHEN goals_scored = goals_conceded THEN 1 ELSE 0 END AS points_earned,
+           venue
+    FROM ({_sides_sql(source, keep)})
+    """
+
+
+TEAM_MATCHES_SQL = f"""
+WITH cur AS ({CURRENT_RESULTS_SQL})
+{_team_matches_sql("cur")}
+"""
+
+_RECENCY_SQL = (
+    "row_number() OVER (PARTITION BY {by} team "
+    "ORDER BY match_date DESC NULLS FIRST, match_id DESC, venue ASC) AS match_recency"
+)
+
+MATCH_RECENCY_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL})
+SELECT *, {_RECENCY_SQL.format(by="")} FROM tm
+"""
+
+LAST_FIVE_MATCHES_SQL = f"""
+SELECT * FROM ({MATCH_RECENCY_SQL}) WHERE match_recency <= 5
+"""
+
+SEASON_TOTALS_SQL = f"""
+SELECT team, count(*) AS total_played,
+       CAST(sum(points_earned) AS BIGINT) AS total_points,
+       CAST(sum(goals_scored) AS BIGINT) AS total_goals_scored,
+       CAST(sum(goals_conceded) AS BIGINT) AS total_goals_conceded
+FROM ({TEAM_MATCHES_SQL}) GROUP BY team
+"""
+
+HOME_AWAY_SPLIT_SQL = f"""
+SELECT team,
+       count(*) FILTER (WHERE venue = 'HOME') AS home_played,
+       CAST(sum(points_earned) FILTER (WHERE venue = 'HOME') AS BIGINT) AS home_points,
+       count(*) FILTER (WHERE venue = 'AWAY') AS away_played,
+       CAST(sum(points_earned) FILTER (WHERE venue = 'AWAY') AS BIGINT) AS away_points
+FROM ({TEAM_MATCHES_SQL}) GROUP BY team
+"""
+
+_FORM_AGGS_SQL = """
+       count(*) AS games_in_form,
+       CAST(sum(points_earned) AS BIGINT) AS form_points,
+       count(*) FILTER (WHERE result = 'W') AS form_wins,
+       count(*) FILTER (WHERE result = 'D') AS form_draws,
+       count(*) FILTER (WHERE result = 'L') AS form_losses,
+       CAST(sum(goals_scored) AS BIGINT) AS form_goals_scored,
+       CAST(sum(goals_conceded) AS BIGINT) AS form_goals_conceded
+"""
+
+RECENT_FORM_SQL = f"""
+SELECT team, {_FORM_AGGS_SQL} FROM ({LAST_FIVE_MATCHES_SQL}) GROUP BY team
+"""
+
+FORM_STRING_SQL = f"""
+SELECT team, string_agg(result, ' ' ORDER BY match_recency DESC) AS form_string
+FROM ({LAST_FIVE_MATCHES_SQL}) GROUP BY team
+"""
+
+
+def _mart_team_form_sql(team_matches_sql: str, by: str, join_by: str) -> str:
+    return f"""
+    WITH tm AS ({team_matches_sql}),
+    ranked AS (SELECT *, {_RECENCY_SQL.format(by=by)} FROM tm WHERE team IS NOT NULL),
+    season AS (
+        SELECT {by} team, count(*) AS total_played,
+               CAST(sum(points_earned) AS BIGINT) AS total_points,
+               CAST(sum(goals_scored) AS BIGINT) AS total_goals_scored,
+               CAST(sum(goals_conceded) AS BIGINT) AS total_goals_conceded,
+               CAST(sum(points_earned) FILTER (WHERE venue = 'HOME') AS BIGINT) AS home_points,
+               CAST(sum(points_earned) FILTER (WHERE venue = 'AWAY') AS BIGINT) AS away_points
+        FROM ranked GROUP BY ALL
+    ),
+    form AS (
+        SELECT {by} team, {_FORM_AGGS_SQL},
+               string_agg(result, ' ' ORDER BY match_recency DESC) AS form_string
+        FROM ranked WHERE match_recency <= 5 GROUP BY ALL
+    )
+    SELECT {", ".join("s." + c.strip() for c in by.split(",") if c.strip())}{", " if by else ""}
+           s.team, s.total_points, s.total_played, s.total_goals_scored, s.total_goals_conceded,
+           s.total_goals_scored - s.total_goals_conceded AS season_goal_difference,
+           {exact_rate_sql("s.total_points", "s.total_played", 2)} AS points_per_game,
+           s.home_points, s.away_points, f.form_points, f.form_wins, f.form_draws, f.form_losses,
+           f.form_goals_scored, f.form_goals_conceded, f.form_string
+    FROM season s JOIN form f ON s.team = f.team {join_by}
+    """
+
+
+MART_TEAM_FORM_SQL = _mart_team_form_sql(TEAM_MATCHES_SQL, "", "")
+
+_CURRENT_RESULTS_BY_COMPETITION_SQL = f"""
+WITH m AS ({STG_MATCHES_SQL}),
+fin AS (SELECT * FROM m WHERE status = 'FINISHED'),
+seasons AS (SELECT competition, max(season) AS season FROM fin
+            WHERE season IS NOT NULL GROUP BY competition)
+SELECT fin.* FROM fin JOIN seasons x
+ON fin.competition IS NOT DISTINCT FROM x.competition AND fin.season = x.season
+"""
+
+MART_TEAM_FORM_BY_COMPETITION_SQL = _mart_team_form_sql(
+    f"WITH cur AS ({_CURRENT_RESULTS_BY_COMPETITION_SQL}) "
+    + _team_matches_sql("cur", "competition, season,"),
+    "competition, season,",
+    "AND s.competition IS NOT DISTINCT FROM f.competition AND s.season = f.season",
+)

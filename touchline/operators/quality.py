@@ -354,3 +354,122 @@ def enforce(report: DataFrame) -> DataFrame:
     if failed:
         raise QualityCheckFailed(failed)
     return report
+
+
+# DuckDB reference SQL over the raw tables, registered under their own names.
+def _models_sql() -> str:
+    from touchline.operators.form import MART_TEAM_FORM_SQL
+    from touchline.operators.staging import STG_MATCHES_SQL, STG_SCORERS_SQL, STG_STANDINGS_SQL
+    from touchline.operators.standings import MART_STANDINGS_SQL
+
+    return (
+        f"WITH m AS ({STG_MATCHES_SQL}), s AS ({STG_STANDINGS_SQL}), c AS ({STG_SCORERS_SQL}), "
+        f"ms AS ({MART_STANDINGS_SQL}), mf AS ({MART_TEAM_FORM_SQL})"
+    )
+
+
+_STATUS_LIST_SQL = ", ".join(f"'{s}'" for s in ACCEPTED_STATUSES)
+
+_BAD_STATUS_SQL = f"""
+SELECT status, count(*) AS n_records FROM m
+WHERE status IS NOT NULL AND status NOT IN ({_STATUS_LIST_SQL}) GROUP BY status
+"""
+_FINISHED_SCORES_SQL = """
+SELECT match_id, home_team, away_team, home_score, away_score FROM m
+WHERE status = 'FINISHED' AND (home_score IS NULL OR away_score IS NULL)
+"""
+_SELF_PLAY_SQL = "SELECT match_id, home_team, away_team FROM m WHERE home_team = away_team"
+_GOAL_DIFFERENCE_SQL = """
+SELECT team, goal_difference, goals_for, goals_against,
+       goals_for - goals_against AS expected_goal_difference
+FROM s WHERE goal_difference <> goals_for - goals_against
+"""
+_GAMES_SQL = "SELECT team, played, won, drawn, lost FROM s WHERE played <> won + drawn + lost"
+_POINTS_SQL = """
+SELECT team, points, won, drawn, won * 3 + drawn AS expected_points FROM s
+WHERE points <> won * 3 + drawn
+"""
+_PENALTIES_SQL = "SELECT player_name, team, goals, penalties FROM c WHERE penalties > goals"
+_PPG_SQL = "SELECT team, points, played, points_per_game FROM ms WHERE points_per_game > 3"
+_STANDINGS_GRAIN_SQL = """
+SELECT competition, season, team, count(*) AS row_count FROM s
+GROUP BY competition, season, team HAVING count(*) > 1
+"""
+_SCORERS_GRAIN_SQL = """
+SELECT competition, season, player_name, count(*) AS row_count FROM c
+GROUP BY competition, season, player_name HAVING count(*) > 1
+"""
+_UNIQUE_SQL = """
+SELECT 'stg_matches' AS model, 'match_id' AS column_name, CAST(match_id AS VARCHAR) AS value,
+       count(*) AS n_records
+FROM m WHERE match_id IS NOT NULL GROUP BY match_id HAVING count(*) > 1
+UNION ALL
+SELECT 'mart_standings', 'team', team, count(*) FROM ms
+WHERE team IS NOT NULL GROUP BY team HAVING count(*) > 1
+UNION ALL
+SELECT 'mart_team_form', 'team', team, count(*) FROM mf
+WHERE team IS NOT NULL GROUP BY team HAVING count(*) > 1
+"""
+_NOT_NULL_USES = [
+    ("stg_matches", "m", "match_id"),
+    ("stg_matches", "m", "home_team"),
+    ("stg_matches", "m", "away_team"),
+    ("stg_standings", "s", "team"),
+    ("stg_standings", "s", "position"),
+    ("stg_scorers", "c", "player_name"),
+    ("stg_scorers", "c", "goals"),
+    ("mart_standings", "ms", "team"),
+    ("mart_standings", "ms", "league_position"),
+    ("mart_team_form", "mf", "team"),
+]
+_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, '{col}' AS column_name, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {alias}"
+    for model, alias, col in _NOT_NULL_USES
+)
+
+CHECK_UNIQUE_SQL = f"{_models_sql()} {_UNIQUE_SQL}"
+CHECK_NOT_NULL_SQL = f"{_models_sql()} SELECT * FROM ({_NOT_NULL_SQL}) WHERE failures > 0"
+CHECK_ACCEPTED_VALUES_SQL = f"{_models_sql()} {_BAD_STATUS_SQL}"
+CHECK_FINISHED_SCORES_SQL = f"{_models_sql()} {_FINISHED_SCORES_SQL}"
+CHECK_SELF_PLAY_SQL = f"{_models_sql()} {_SELF_PLAY_SQL}"
+CHECK_GOAL_DIFFERENCE_SQL = f"{_models_sql()} {_GOAL_DIFFERENCE_SQL}"
+CHECK_GAMES_ADD_UP_SQL = f"{_models_sql()} {_GAMES_SQL}"
+CHECK_POINTS_FORMULA_SQL = f"{_models_sql()} {_POINTS_SQL}"
+CHECK_PENALTIES_SQL = f"{_models_sql()} {_PENALTIES_SQL}"
+CHECK_POINTS_PER_GAME_SQL = f"{_models_sql()} {_PPG_SQL}"
+CHECK_STANDINGS_GRAIN_SQL = f"{_models_sql()} {_STANDINGS_GRAIN_SQL}"
+CHECK_SCORERS_GRAIN_SQL = f"{_models_sql()} {_SCORERS_GRAIN_SQL}"
+
+_REPORT_ROWS = [
+    ("unique_stg_matches_match_id", "stg_matches",
+     "SELECT match_id FROM m WHERE match_id IS NOT NULL GROUP BY match_id HAVING count(*) > 1"),
+    ("unique_mart_standings_team", "mart_standings",
+     "SELECT team FROM ms WHERE team IS NOT NULL GROUP BY team HAVING count(*) > 1"),
+    ("unique_mart_team_form_team", "mart_team_form",
+     "SELECT team FROM mf WHERE team IS NOT NULL GROUP BY team HAVING count(*) > 1"),
+    *[
+        (f"not_null_{model}_{col}", model, f"SELECT 1 FROM {alias} WHERE {col} IS NULL")
+        for model, alias, col in _NOT_NULL_USES
+    ],
+    ("accepted_values_stg_matches_status", "stg_matches", _BAD_STATUS_SQL),
+    ("assert_finished_matches_have_scores", "stg_matches", _FINISHED_SCORES_SQL),
+    ("assert_no_team_plays_itself", "stg_matches", _SELF_PLAY_SQL),
+    ("assert_goal_difference_consistent", "stg_standings", _GOAL_DIFFERENCE_SQL),
+    ("assert_standings_games_add_up", "stg_standings", _GAMES_SQL),
+    ("assert_standings_points_formula", "stg_standings", _POINTS_SQL),
+    ("assert_one_standings_row_per_team_per_season", "stg_standings", _STANDINGS_GRAIN_SQL),
+    ("assert_penalties_not_exceed_goals", "stg_scorers", _PENALTIES_SQL),
+    ("assert_points_per_game_within_max", "mart_standings", _PPG_SQL),
+    ("assert_one_scorer_row_per_player_per_season", "stg_scorers", _SCORERS_GRAIN_SQL),
+]
+
+QUALITY_REPORT_SQL = (
+    f"{_models_sql()}, checks AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, '{model}' AS model, "
+        f"(SELECT count(*) FROM ({sql})) AS failures"
+        for name, model, sql in _REPORT_ROWS
+    )
+    + ") SELECT check_name, model, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks"
+)

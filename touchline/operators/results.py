@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.form import finished, team_matches
 from touchline.operators.ranking import rank_desc
+from touchline.operators.staging import STG_MATCHES_SQL, STG_STANDINGS_SQL
 
 SEASON_KEY = ("competition", "season", "team")
 
@@ -78,3 +79,46 @@ def standings_vs_results(stg_standings: DataFrame, stg_matches: DataFrame) -> Da
         F.col("goals_against").alias("stored_goals_against"),
         F.col("r_goals_against").alias("results_goals_against"),
     )
+
+
+# DuckDB reference SQL over the raw tables, registered under their own names.
+LEAGUE_TABLES_FROM_RESULTS_SQL = f"""
+WITH m AS ({STG_MATCHES_SQL}),
+fin AS (SELECT * FROM m WHERE status = 'FINISHED'
+        AND home_score IS NOT NULL AND away_score IS NOT NULL),
+sides AS (
+    SELECT competition, season, home_team AS team, home_score AS gf, away_score AS ga FROM fin
+    UNION ALL
+    SELECT competition, season, away_team AS team, away_score AS gf, home_score AS ga FROM fin
+),
+t AS (
+    SELECT competition, season, team, count(*) AS played,
+           count(*) FILTER (WHERE gf > ga) AS won,
+           count(*) FILTER (WHERE gf = ga) AS drawn,
+           count(*) FILTER (WHERE gf < ga) AS lost,
+           CAST(sum(gf) AS BIGINT) AS goals_for,
+           CAST(sum(ga) AS BIGINT) AS goals_against,
+           CAST(3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS BIGINT) AS points
+    FROM sides WHERE team IS NOT NULL GROUP BY competition, season, team
+)
+SELECT competition, season, team, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_difference, points,
+       rank() OVER (PARTITION BY competition, season
+                    ORDER BY points DESC, goals_for - goals_against DESC) AS league_position
+FROM t
+"""
+
+STANDINGS_VS_RESULTS_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL}), r AS ({LEAGUE_TABLES_FROM_RESULTS_SQL})
+SELECT s.competition, s.season, s.team,
+       s.played AS stored_played, r.played AS results_played,
+       s.points AS stored_points, r.points AS results_points,
+       s.goals_for AS stored_goals_for, r.goals_for AS results_goals_for,
+       s.goals_against AS stored_goals_against, r.goals_against AS results_goals_against
+FROM s LEFT JOIN r
+  ON s.competition = r.competition AND s.season = r.season AND s.team = r.team
+WHERE (r.team IS NULL AND s.played > 0)
+   OR (r.team IS NOT NULL AND (s.played <> r.played OR s.won <> r.won OR s.drawn <> r.drawn
+       OR s.lost <> r.lost OR s.goals_for <> r.goals_for OR s.goals_against <> r.goals_against
+       OR s.points <> r.points))
+"""

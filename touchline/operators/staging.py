@@ -67,3 +67,35 @@ def stg_scorers(raw_scorers: DataFrame) -> DataFrame:
         *[zero_if_null(F.col(c)).alias(c) for c in SCORER_COUNTERS],
         "inserted_at",
     )
+
+
+# DuckDB reference SQL over the raw tables, registered under their own names.
+STG_MATCHES_SQL = """
+SELECT match_id, competition, season, matchday AS match_day, status, home_team, away_team,
+       home_score, away_score, CAST(match_date AS DATE) AS match_date, inserted_at
+FROM raw_matches
+"""
+
+STG_STANDINGS_SQL = """
+SELECT competition, season, team,
+       coalesce(CAST(position AS INTEGER), 0) AS position,
+       coalesce(CAST(played AS INTEGER), 0) AS played,
+       coalesce(CAST(won AS INTEGER), 0) AS won,
+       coalesce(CAST(drawn AS INTEGER), 0) AS drawn,
+       coalesce(CAST(lost AS INTEGER), 0) AS lost,
+       coalesce(CAST(goals_for AS INTEGER), 0) AS goals_for,
+       coalesce(CAST(goals_against AS INTEGER), 0) AS goals_against,
+       coalesce(CAST(goal_difference AS INTEGER), 0) AS goal_difference,
+       coalesce(CAST(points AS INTEGER), 0) AS points,
+       inserted_at
+FROM raw_standings
+"""
+
+STG_SCORERS_SQL = """
+SELECT competition, season, player_name, team,
+       coalesce(CAST(goals AS INTEGER), 0) AS goals,
+       coalesce(CAST(assists AS INTEGER), 0) AS assists,
+       coalesce(CAST(penalties AS INTEGER), 0) AS penalties,
+       inserted_at
+FROM raw_scorers
+"""

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.scalars import exact_rate
+from touchline.functions.scalars import exact_rate, exact_rate_sql
 from touchline.operators.form import in_latest_season
 from touchline.operators.ranking import null_safe_on, rank_desc
+from touchline.operators.staging import STG_MATCHES_SQL, STG_STANDINGS_SQL
 
 RANK_KEYS = ("points", "goal_difference")
 
@@ -89,3 +90,66 @@ def current_seasons(stg_standings: DataFrame, stg_matches: DataFrame) -> DataFra
         "standings_season",
         "results_season",
     )
+
+
+# DuckDB reference SQL over the raw tables, registered under their own names.
+_RATES_SQL = ", ".join(
+    [
+        exact_rate_sql("points", "played", 2) + " AS points_per_game",
+        exact_rate_sql("won", "played", 1, multiplier=100) + " AS win_percentage",
+        exact_rate_sql("goals_for", "played", 2) + " AS goals_per_game",
+    ]
+)
+
+CURRENT_STANDINGS_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL})
+SELECT * FROM s
+WHERE season = (SELECT max(season) FROM s WHERE played > 0)
+"""
+
+STANDINGS_RATES_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL})
+SELECT competition, season, team, played, {_RATES_SQL} FROM s
+"""
+
+LEAGUE_RANK_SQL = f"""
+WITH cur AS ({CURRENT_STANDINGS_SQL})
+SELECT competition, team, points, goal_difference,
+       rank() OVER (ORDER BY points DESC, goal_difference DESC) AS league_position
+FROM cur
+"""
+
+MART_STANDINGS_SQL = f"""
+WITH cur AS ({CURRENT_STANDINGS_SQL})
+SELECT rank() OVER (ORDER BY points DESC, goal_difference DESC) AS league_position,
+       team, played, won, drawn, lost, goals_for, goals_against, goal_difference, points,
+       {_RATES_SQL}
+FROM cur
+"""
+
+MART_STANDINGS_BY_COMPETITION_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL}),
+seasons AS (
+    SELECT competition, max(season) AS season FROM s
+    WHERE played > 0 AND season IS NOT NULL GROUP BY competition
+),
+cur AS (
+    SELECT s.* FROM s JOIN seasons x
+    ON s.competition IS NOT DISTINCT FROM x.competition AND s.season = x.season
+)
+SELECT competition, season,
+       rank() OVER (PARTITION BY competition ORDER BY points DESC, goal_difference DESC) AS league_position,
+       team, played, won, drawn, lost, goals_for, goals_against, goal_difference, points,
+       {_RATES_SQL}
+FROM cur
+"""
+
+CURRENT_SEASONS_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL}), m AS ({STG_MATCHES_SQL}),
+a AS (SELECT competition, max(CASE WHEN played > 0 THEN season END) AS standings_season
+      FROM s GROUP BY competition),
+b AS (SELECT competition, max(CASE WHEN status = 'FINISHED' THEN season END) AS results_season
+      FROM m GROUP BY competition)
+SELECT coalesce(a.competition, b.competition) AS competition, standings_season, results_season
+FROM a FULL OUTER JOIN b ON a.competition IS NOT DISTINCT FROM b.competition
+"""

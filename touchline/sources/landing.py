@@ -261,3 +261,39 @@ def late_landings(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
     return pairs.groupBy(
         "response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"
     ).agg(F.count(F.lit(1)).alias("newer_landed"))
+
+
+# DuckDB reference SQL over the landing table, registered as feed_responses.
+DUPLICATE_LANDINGS_SQL = """
+SELECT response_id, any_value(endpoint) AS endpoint, any_value(competition_code) AS competition_code,
+       count(*) AS copies
+FROM feed_responses GROUP BY response_id HAVING count(*) > 1
+"""
+
+LATE_LANDINGS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, endpoint, competition_code, page, fetched_at, landed_at
+           FROM feed_responses)
+SELECT a.response_id, a.endpoint, a.competition_code, a.page, a.fetched_at, a.landed_at,
+       count(*) AS newer_landed
+FROM r a JOIN r b
+  ON a.endpoint = b.endpoint AND a.competition_code = b.competition_code AND a.page = b.page
+ AND b.fetched_at > a.fetched_at AND b.landed_at < a.landed_at
+GROUP BY a.response_id, a.endpoint, a.competition_code, a.page, a.fetched_at, a.landed_at
+"""
+
+REJECTED_PAYLOADS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, endpoint, competition_code, http_status, body
+           FROM feed_responses),
+j AS (SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS doc FROM r),
+t AS (SELECT *, json_type(doc) AS doc_type, json_type(doc, '$.' || endpoint) AS array_type FROM j),
+v AS (
+    SELECT *, CASE
+        WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+        WHEN doc IS NULL OR doc_type <> 'OBJECT' THEN 'not_json'
+        WHEN array_type IS NULL OR array_type <> 'ARRAY' THEN 'missing_array'
+        WHEN endpoint = 'standings' AND json_array_length(doc, '$.standings') = 0 THEN 'empty_standings'
+    END AS reason
+    FROM t
+)
+SELECT response_id, endpoint, competition_code, http_status, reason FROM v WHERE reason IS NOT NULL
+"""
