@@ -3,6 +3,10 @@
 A response loads whole or not at all. Every rule of that verdict looks at one
 body only, so it is evaluated with array functions on the row that holds the
 body, before any element is exploded and without grouping by response.
+
+Each element is read once into a typed struct. Whether a NULL value was an
+absent key or a JSON null is asked of the VARIANT only for the values that
+came out NULL, which keeps the per-element cost to one lookup per field.
 """
 
 from __future__ import annotations
@@ -17,67 +21,124 @@ from touchline.sources.landing import first_table, is_absent, parsed, scanned, v
 # Reasons a response may not load, after the transport ones, in the order tested.
 LOAD_REASONS = ("missing_envelope", "missing_field", "null_key", "duplicate_key")
 
+# Per endpoint: (column, payload path, type) of every element field loaded.
+FIELDS = {
+    "matches": (
+        ("match_id", "id", "bigint"),
+        ("matchday", "matchday", "int"),
+        ("status", "status", "string"),
+        ("home_team", "homeTeam.name", "string"),
+        ("away_team", "awayTeam.name", "string"),
+        ("home_score", "score.fullTime.home", "int"),
+        ("away_score", "score.fullTime.away", "int"),
+        ("utc_date", "utcDate", "string"),
+    ),
+    "standings": (
+        ("team", "team.name", "string"),
+        ("position", "position", "int"),
+        ("played", "playedGames", "int"),
+        ("won", "won", "int"),
+        ("drawn", "draw", "int"),
+        ("lost", "lost", "int"),
+        ("goals_for", "goalsFor", "int"),
+        ("goals_against", "goalsAgainst", "int"),
+        ("goal_difference", "goalDifference", "int"),
+        ("points", "points", "int"),
+    ),
+    "scorers": (
+        ("player_name", "player.name", "string"),
+        ("team", "team.name", "string"),
+        ("goals", "goals", "int"),
+        ("assists", "assists", "int"),
+        ("penalties", "penalties", "int"),
+    ),
+}
+KEY_COLUMN = {"matches": "match_id", "standings": "team", "scorers": "player_name"}
+
 
 def _elements(endpoint: str, records: Column) -> Column:
     """The loadable elements of a response: the first table for standings."""
     return first_table(records) if endpoint == "standings" else records
 
 
-def _lacks_required(endpoint: str, e: Column) -> Column:
-    absent = [is_absent(e, path) for path in schemas.REQUIRED_KEYS[endpoint]]
-    out = absent[0]
-    for flag in absent[1:]:
-        out = out | flag
-    return out
+def _required(endpoint: str) -> list[tuple[str, str]]:
+    required = set(schemas.REQUIRED_KEYS[endpoint])
+    return [(name, path) for name, path, _ in FIELDS[endpoint] if path in required]
+
 
+def typed_items(endpoint: str, elements: Column) -> Column:
+    """array<struct>: each element's typed fields plus `_absent`, the dotted paths
+    of required keys the element lacks, and `_null_key`, whether its load key is
+    present but null."""
+    fields = FIELDS[endpoint]
+    key = KEY_COLUMN[endpoint]
+    key_path = schemas.LOAD_KEY[endpoint]
+    read = F.transform(
+        elements,
+        lambda e: F.struct(e.alias("_v"), *[vget(e, path, dtype).alias(name) for name, path, dtype in fields]),
+    )
+
+    def judged(x: Column) -> Column:
+        absent = [
+            F.when(x[name].isNull() & is_absent(x["_v"], path), F.lit(path))
+            for name, path in _required(endpoint)
+        ]
+        null_key = x[key].isNull() & ~is_absent(x["_v"], key_path)
+        return F.struct(
+            *[x[name].alias(name) for name, _, _ in fields],
+            F.filter(F.array(*absent), lambda p: p.isNotNull()).alias("_absent"),
+            null_key.alias("_null_key"),
+        )
 
-def _key_name(endpoint: str, e: Column) -> Column:
-    return vget(e, schemas.LOAD_KEY[endpoint], "string")
+    return F.transform(read, judged)
 
 
 def load_verdicts(feed: DataFrame, endpoint: str) -> DataFrame:
-    """Every landed row of one endpoint with the reason it may not load (NULL: it loads).
+    """Every landed row of one endpoint, its typed items, and why it may not load.
 
-    Checked in order: the transport rules, the envelope (competition.name and
-    filters.season present; for snapshots the season also non-null), then the
-    elements: a required key absent, a null team or player name, a name twice
-    in one snapshot. A matches element with a null id does not block the
-    response; the element is skipped later.
+    load_reason is NULL when the response loads. Checked in order: the
+    transport rules, the envelope (competition.name and filters.season
+    present; for snapshots the season also non-null), then the elements: a
+    required key absent, a null team or player name, a name twice in one
+    snapshot. A matches element with a null id does not block the response;
+    the element is skipped later.
 
     Rows are not deduplicated; copies of one file get the same verdict.
     """
     rows = parsed(feed.where(F.col("endpoint") == endpoint))
     doc = F.col("doc")
-    elements = _elements(endpoint, F.col("records"))
     envelope_ok = ~is_absent(doc, "competition.name") & ~is_absent(doc, "filters.season")
     if endpoint != "matches":
         envelope_ok = envelope_ok & vget(doc, "filters.season", "string").isNotNull()
-    missing = F.exists(elements, lambda e: _lacks_required(endpoint, e))
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(~envelope_ok, F.lit("missing_envelope")),
-        F.when(missing, F.lit("missing_field")),
-    )
-    if endpoint != "matches":
-        names = F.transform(elements, lambda e: _key_name(endpoint, e))
-        named = F.filter(names, lambda n: n.isNotNull())
-        reason = F.coalesce(
-            reason,
-            F.when(F.size(named) < F.size(names), F.lit("null_key")),
-            F.when(F.size(F.array_distinct(named)) < F.size(named), F.lit("duplicate_key")),
-        )
-    return rows.select(
+    staged = rows.select(
         "response_id",
         "endpoint",
         "competition_code",
         "page",
         "fetched_at",
         "landed_at",
+        "reason",
         vget(doc, "competition.name", "string").alias("competition"),
         vget(doc, "filters.season", "string").alias("season"),
-        elements.alias("elements"),
-        reason.alias("load_reason"),
+        F.when(F.col("doc").isNotNull(), envelope_ok).alias("_envelope_ok"),
+        typed_items(endpoint, _elements(endpoint, F.col("records"))).alias("items"),
     )
+    items = F.col("items")
+    missing = F.exists(items, lambda x: F.size(x["_absent"]) > 0)
+    reason = F.coalesce(
+        F.col("reason"),
+        F.when(~F.col("_envelope_ok"), F.lit("missing_envelope")),
+        F.when(missing, F.lit("missing_field")),
+    )
+    if endpoint != "matches":
+        key = KEY_COLUMN[endpoint]
+        names = F.filter(F.transform(items, lambda x: x[key]), lambda n: n.isNotNull())
+        reason = F.coalesce(
+            reason,
+            F.when(F.exists(items, lambda x: x["_null_key"]), F.lit("null_key")),
+            F.when(F.size(F.array_distinct(names)) < F.size(names), F.lit("duplicate_key")),
+        )
+    return staged.withColumn("load_reason", reason).drop("reason", "_envelope_ok")
 
 
 def loadable(feed: DataFrame, endpoint: str) -> DataFrame:
@@ -85,135 +146,105 @@ def loadable(feed: DataFrame, endpoint: str) -> DataFrame:
     return load_verdicts(feed, endpoint).where(F.col("load_reason").isNull())
 
 
-def load_rejections(feed: DataFrame, endpoint: str) -> DataFrame:
-    """One row per response id of the endpoint that may not load, with its reason."""
+def rejections_of(verdicts: DataFrame) -> DataFrame:
+    """One row per response id that may not load, with its reason."""
     return (
-        load_verdicts(feed, endpoint)
-        .where(F.col("load_reason").isNotNull())
+        verdicts.where(F.col("load_reason").isNotNull())
         .select("response_id", "endpoint", "competition_code", F.col("load_reason").alias("reason"))
         .dropDuplicates(["response_id"])
     )
 
 
-def _exploded(rows: DataFrame, index_name: str) -> DataFrame:
-    return rows.select(
+def load_rejections(feed: DataFrame, endpoint: str) -> DataFrame:
+    """One row per response id of the endpoint that may not load, with its reason."""
+    return rejections_of(load_verdicts(feed, endpoint))
+
+
+def _exploded(rows: DataFrame, endpoint: str, index_name: str) -> DataFrame:
+    fields = [name for name, _, _ in FIELDS[endpoint]]
+    out = rows.select(
         "response_id",
         "fetched_at",
         "competition",
         "season",
-        F.posexplode("elements").alias(index_name, "e"),
+        F.posexplode("items").alias(index_name, "x"),
+    )
+    return out.select(
+        "response_id", index_name, "fetched_at", "competition", "season",
+        *[F.col("x")[f].alias(f) for f in fields],
     )
 
 
 def match_rows(rows: DataFrame) -> DataFrame:
-    """Raw matches columns for every element of the given responses (copies kept)."""
-    e = F.col("e")
-    return _exploded(rows, "position").select(
+    """Raw matches columns for every item of the given responses (copies kept)."""
+    out = _exploded(rows, "matches", "position")
+    return out.select(
         "response_id",
         "position",
         "fetched_at",
-        vget(e, "id", "bigint").alias("match_id"),
+        "match_id",
         "competition",
         "season",
-        vget(e, "matchday", "int").alias("matchday"),
-        vget(e, "status", "string").alias("status"),
-        vget(e, "homeTeam.name", "string").alias("home_team"),
-        vget(e, "awayTeam.name", "string").alias("away_team"),
-        vget(e, "score.fullTime.home", "int").alias("home_score"),
-        vget(e, "score.fullTime.away", "int").alias("away_score"),
-        utc_instant(vget(e, "utcDate", "string")).alias("match_date"),
+        "matchday",
+        "status",
+        "home_team",
+        "away_team",
+        "home_score",
+        "away_score",
+        utc_instant(F.col("utc_date")).alias("match_date"),
     )
 
 
 def standing_rows(rows: DataFrame) -> DataFrame:
     """Raw standings columns for every row of the first table (copies kept)."""
-    e = F.col("e")
-    return _exploded(rows, "position_in_table").select(
-        "response_id",
-        "position_in_table",
-        "fetched_at",
-        "competition",
-        "season",
-        vget(e, "team.name", "string").alias("team"),
-        vget(e, "position", "int").alias("position"),
-        vget(e, "playedGames", "int").alias("played"),
-        vget(e, "won", "int").alias("won"),
-        vget(e, "draw", "int").alias("drawn"),
-        vget(e, "lost", "int").alias("lost"),
-        vget(e, "goalsFor", "int").alias("goals_for"),
-        vget(e, "goalsAgainst", "int").alias("goals_against"),
-        vget(e, "goalDifference", "int").alias("goal_difference"),
-        vget(e, "points", "int").alias("points"),
-    )
+    return _exploded(rows, "standings", "position_in_table")
 
 
 def scorer_rows(rows: DataFrame) -> DataFrame:
-    """Raw scorers columns for every scorer element (copies kept)."""
-    e = F.col("e")
-    return _exploded(rows, "position").select(
-        "response_id",
-        "position",
-        "fetched_at",
-        "competition",
-        "season",
-        vget(e, "player.name", "string").alias("player_name"),
-        vget(e, "team.name", "string").alias("team"),
-        vget(e, "goals", "int").alias("goals"),
-        vget(e, "assists", "int").alias("assists"),
-        vget(e, "penalties", "int").alias("penalties"),
-    )
+    """Raw scorers columns for every scorer item (copies kept)."""
+    return _exploded(rows, "scorers", "position")
 
 
-def _scanned_elements(feed: DataFrame, endpoint: str) -> DataFrame:
+def _scanned_items(feed: DataFrame, endpoint: str) -> DataFrame:
     rows = scanned(feed, endpoint)
-    return rows.withColumn("elements", _elements(endpoint, F.col("records")))
+    return rows.withColumn("items", typed_items(endpoint, _elements(endpoint, F.col("records"))))
 
 
 def flatten_matches(feed: DataFrame) -> DataFrame:
     """One row per match element of every accepted matches response, each response once."""
-    rows = match_rows(_scanned_elements(feed, "matches"))
+    rows = match_rows(_scanned_items(feed, "matches"))
     return rows.dropDuplicates(["response_id", "position"])
 
 
 def flatten_standings(feed: DataFrame) -> DataFrame:
     """One row per team of the first table of every accepted standings response."""
-    rows = standing_rows(_scanned_elements(feed, "standings"))
+    rows = standing_rows(_scanned_items(feed, "standings"))
     return rows.dropDuplicates(["response_id", "position_in_table"])
 
 
 def flatten_scorers(feed: DataFrame) -> DataFrame:
     """One row per scorer element of every accepted scorers response."""
-    rows = scorer_rows(_scanned_elements(feed, "scorers"))
+    rows = scorer_rows(_scanned_items(feed, "scorers"))
     return rows.dropDuplicates(["response_id", "position"])
 
 
-def _field_problems(endpoint: str, e: Column) -> Column:
-    key = schemas.LOAD_KEY[endpoint]
-    checks = [
-        F.when(is_absent(e, path), F.struct(F.lit(path).alias("field"), F.lit("absent").alias("problem")))
-        for path in schemas.REQUIRED_KEYS[endpoint]
-    ]
-    null_key = ~is_absent(e, key) & F.is_variant_null(F.variant_get(e, f"$.{key}", "variant"))
-    checks.append(
-        F.when(null_key, F.struct(F.lit(key).alias("field"), F.lit("null_key").alias("problem")))
-    )
-    return F.filter(F.array(*checks), lambda p: p.isNotNull())
-
-
 def missing_required_fields(feed: DataFrame) -> DataFrame:
     """Elements of accepted responses that lack a required key or carry a null load key."""
     parts = []
     for endpoint in schemas.ENDPOINTS:
-        rows = _scanned_elements(feed, endpoint).select(
-            "response_id", "endpoint", F.posexplode("elements").alias("position", "e")
+        key_path = schemas.LOAD_KEY[endpoint]
+        rows = _scanned_items(feed, endpoint).select(
+            "response_id", "endpoint", F.posexplode("items").alias("position", "x")
         )
-        problems = rows.select(
-            "response_id",
-            "endpoint",
-            "position",
-            F.explode(_field_problems(endpoint, F.col("e"))).alias("p"),
+        problems = F.concat(
+            F.transform(F.col("x._absent"), lambda p: F.struct(p.alias("field"), F.lit("absent").alias("problem"))),
+            F.when(
+                F.col("x._null_key"),
+                F.array(F.struct(F.lit(key_path).alias("field"), F.lit("null_key").alias("problem"))),
+            ).otherwise(F.array().cast("array<struct<field:string,problem:string>>")),
         )
-        parts.append(problems.select("response_id", "endpoint", "position", "p.field", "p.problem"))
+        exploded = rows.select("response_id", "endpoint", "position", F.explode(problems).alias("p"))
+        parts.append(exploded.select("response_id", "endpoint", "position", "p.field", "p.problem"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.dropDuplicates(["response_id", "position", "field"])
 
@@ -222,11 +253,12 @@ def duplicate_payload_keys(feed: DataFrame) -> DataFrame:
     """Team or player names that occur more than once inside one accepted snapshot."""
     parts = []
     for endpoint in ("standings", "scorers"):
-        rows = _scanned_elements(feed, endpoint).select(
-            "response_id", "endpoint", F.posexplode("elements").alias("position", "e")
+        key = KEY_COLUMN[endpoint]
+        rows = _scanned_items(feed, endpoint).select(
+            "response_id", "endpoint", F.posexplode("items").alias("position", "x")
         )
         keyed = rows.select(
-            "response_id", "endpoint", "position", _key_name(endpoint, F.col("e")).alias("key_value")
+            "response_id", "endpoint", "position", F.col("x")[key].alias("key_value")
         ).where(F.col("key_value").isNotNull())
         parts.append(keyed)
     keys = parts[0].unionByName(parts[1])

@@ -39,22 +39,45 @@ class LoadReport:
         return self.rejected.count()
 
 
+def materialized_verdicts(feed: DataFrame, endpoint: str) -> DataFrame:
+    """The endpoint's verdicts and typed items, computed once and checkpointed.
+
+    Judging a response and typing its elements are array functions over the
+    parsed body; evaluated lazily, a filter on the verdict would make Spark
+    evaluate them again for the rows it keeps. Materializing them once in the
+    checkpoint folder lets every later step of a load (counts, rejections,
+    the merge) read compact typed rows instead of parsing bodies again.
+    """
+    return fl.load_verdicts(feed, endpoint).checkpoint(eager=True)
+
+
+def _loadable(feed_or_verdicts: DataFrame, endpoint: str) -> DataFrame:
+    verdicts = (
+        feed_or_verdicts
+        if "load_reason" in feed_or_verdicts.columns
+        else materialized_verdicts(feed_or_verdicts, endpoint)
+    )
+    return verdicts.where(F.col("load_reason").isNull())
+
+
 def match_batch(feed: DataFrame) -> DataFrame:
-    """Match rows of every loadable matches response (copies of a file included)."""
-    return fl.match_rows(fl.loadable(feed, "matches"))
+    """Match rows of every loadable matches response (copies of a file included).
+
+    feed is the landing table or its materialized verdicts.
+    """
+    return fl.match_rows(_loadable(feed, "matches"))
 
 
 def snapshot_batch(feed: DataFrame, endpoint: str) -> DataFrame:
     """Snapshot rows of every loadable standings or scorers response."""
-    rows_of = SNAPSHOTS[endpoint][3]
-    return rows_of(fl.loadable(feed, endpoint))
+    return SNAPSHOTS[endpoint][3](_loadable(feed, endpoint))
 
 
-def sightings_with_id(feed: DataFrame) -> DataFrame:
+def sightings_with_id(verdicts: DataFrame) -> DataFrame:
     """Per distinct loadable matches response, how many elements carry a match id."""
-    rows = fl.loadable(feed, "matches").select(
+    rows = verdicts.where(F.col("load_reason").isNull()).select(
         "response_id",
-        F.size(F.filter("elements", lambda e: fl.vget(e, "id", "bigint").isNotNull())).alias("n"),
+        F.size(F.filter("items", lambda x: x["match_id"].isNotNull())).alias("n"),
     )
     return rows.dropDuplicates(["response_id"])
 
@@ -62,10 +85,11 @@ def sightings_with_id(feed: DataFrame) -> DataFrame:
 def match_insert_plan(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """First sighting per batch match id, joined to the stored row of that id.
 
-    action is 'insert' for an id not stored, 'correct' when the stored row
-    was loaded from a later fetch than this sighting (a file that landed
-    late carried an earlier sighting), else 'skip'. Rows loaded elsewhere
-    carry no lineage and are never corrected.
+    feed is the landing table or its materialized verdicts. action is
+    'insert' for an id not stored, 'correct' when the stored row was loaded
+    from a later fetch than this sighting (a file that landed late carried an
+    earlier sighting), else 'skip'. Rows loaded elsewhere carry no lineage
+    and are never corrected.
     """
     first = merge.first_sightings(match_batch(feed))
     target = merge.with_lineage(stored).select(
@@ -121,10 +145,11 @@ def load_matches(
     """Load matches: insert unseen match ids (default) or, with on_conflict='update',
     let stored matches take their latest landed state."""
     stored = warehouse.read("raw_matches")
-    rejected = fl.load_rejections(feed, "matches")
-    sightings = sightings_with_id(feed).agg(F.sum("n")).first()[0] or 0
+    verdicts = materialized_verdicts(feed, "matches")
+    rejected = fl.rejections_of(verdicts)
+    sightings = sightings_with_id(verdicts).agg(F.sum("n")).first()[0] or 0
     if on_conflict == "skip":
-        plan = match_insert_plan(feed, stored).checkpoint(eager=True)
+        plan = match_insert_plan(verdicts, stored).checkpoint(eager=True)
         counts = plan.agg(
             F.count_if(F.col("action") == "insert").alias("inserted"),
             F.count_if(F.col("action") == "correct").alias("corrected"),
@@ -139,7 +164,7 @@ def load_matches(
         return LoadReport("matches", inserted, sightings - inserted, counts["corrected"], rejected)
     if on_conflict != "update":
         raise ValueError(f"on_conflict must be 'skip' or 'update', not {on_conflict!r}")
-    latest = merge.latest_sightings(match_batch(feed))
+    latest = merge.latest_sightings(match_batch(verdicts))
     merged, applied = merge.updated_matches(latest, stored, loaded_at)
     applied = applied.checkpoint(eager=True)
     counts = applied.agg(
@@ -167,8 +192,9 @@ def load_snapshot(
     """
     table, key, values, _ = SNAPSHOTS[endpoint]
     stored = warehouse.read(table)
-    rejected = fl.load_rejections(feed, endpoint)
-    plan = snapshot_upsert_plan(feed, endpoint, stored).checkpoint(eager=True)
+    verdicts = materialized_verdicts(feed, endpoint)
+    rejected = fl.rejections_of(verdicts)
+    plan = snapshot_upsert_plan(verdicts, endpoint, stored).checkpoint(eager=True)
     counts = plan.where("applies").agg(
         F.count_if(F.col("action") == "insert").alias("inserted"),
         F.count_if(F.col("action") == "update").alias("updated"),
@@ -199,12 +225,16 @@ def load_counts(
     over the same batches the loads use.
     """
 
+    verdicts = {e: materialized_verdicts(feed, e) for e in ("matches", "standings", "scorers")}
+
     def rejected(endpoint: str) -> Column:
-        return fl.load_rejections(feed, endpoint).agg(F.count(F.lit(1))).scalar()
+        return fl.rejections_of(verdicts[endpoint]).agg(F.count(F.lit(1))).scalar()
 
-    fresh = merge.new_matches(merge.first_sightings(match_batch(feed)), stored_matches)
+    fresh = merge.new_matches(merge.first_sightings(match_batch(verdicts["matches"])), stored_matches)
     inserted = fresh.agg(F.count(F.lit(1))).scalar()
-    sightings = sightings_with_id(feed).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint"))
+    sightings = sightings_with_id(verdicts["matches"]).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+    )
     matches = sightings.select(
         F.lit("matches").alias("endpoint"),
         inserted.alias("inserted"),
@@ -214,7 +244,7 @@ def load_counts(
     )
     parts = [matches]
     for endpoint, stored in (("standings", stored_standings), ("scorers", stored_scorers)):
-        plan = snapshot_upsert_plan(feed, endpoint, stored).where("applies")
+        plan = snapshot_upsert_plan(verdicts[endpoint], endpoint, stored).where("applies")
         parts.append(
             plan.agg(
                 F.count_if(F.col("action") == "insert").alias("inserted"),
