@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scalars import exact_rate, exact_rate_sql, points_earned, result_letter
-from touchline.operators.ranking import null_safe_on
+from touchline.operators.ranking import null_safe_on, sequence_number
 from touchline.operators.staging import STG_MATCHES_SQL
 
 FINISHED = "FINISHED"
@@ -87,23 +87,38 @@ def team_matches(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def recency_window(by: Sequence[str] = ()) -> Window:
     """Newest first: date descending with NULL dates newest, then match id, then venue."""
-    return Window.partitionBy(*by, "team").orderBy(
+    return Window.partitionBy(*by, "team").orderBy(*recency_order())
+
+
+def recency_order() -> list[Column]:
+    """Newest first: date descending with NULL dates newest, then match id, then venue."""
+    return [
         F.col("match_date").desc_nulls_first(),
         F.col("match_id").desc_nulls_first(),
         F.col("venue").asc_nulls_last(),
-    )
+    ]
 
 
 def match_recency(team_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number each team's matches 1, 2, ... from the newest."""
-    return team_rows.withColumn(
-        "match_recency", F.row_number().over(recency_window(by)).cast("bigint")
-    )
+    """Number each team's matches 1, 2, ... from the newest.
+
+    Every row is numbered, so the numbering is range-partitioned rather than
+    one window task per team: a team (or the NULL team) holding a large share
+    of the rows is split across tasks.
+    """
+    return sequence_number(team_rows, [*by, "team"], recency_order(), "match_recency")
 
 
 def last_matches(team_rows: DataFrame, by: Sequence[str] = (), n: int = FORM_LENGTH) -> DataFrame:
-    """Each team's n newest matches, or all of them when it has fewer."""
-    return match_recency(team_rows, by).where(F.col("match_recency") <= n)
+    """Each team's n newest matches, or all of them when it has fewer.
+
+    The row_number filter is planned as a WindowGroupLimit: at most n rows per
+    team survive on the map side, so the shuffle carries n rows per team and task.
+    """
+    ranked = team_rows.withColumn(
+        "match_recency", F.row_number().over(recency_window(by)).cast("bigint")
+    )
+    return ranked.where(F.col("match_recency") <= n)
 
 
 def season_totals(team_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -47,3 +47,41 @@ def rank_desc(
         lambda a, b: a & b, [df[c].eqNullSafe(ranks[f"_k_{c}"]) for c in keys]
     )
     return df.join(ranks, cond, "inner").drop(*[f"_k_{c}" for c in keys])
+
+
+def sequence_number(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """row_number() over (partition by P order by O) that splits large partitions.
+
+    The rows are range-partitioned on (P, O), so one huge group spreads over
+    many tasks by its ordering columns, and sorted within each task. A row's
+    number is its place inside its task's run of the group plus the sizes of
+    the same group's runs in earlier tasks; those run sizes form a small table
+    (at most one row per task and group). The sorted rows are checkpointed so
+    that the run sizes and the numbering read the same rows in the same order.
+    The ordering must be total within a group, as it is for row_number.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [*[F.col(c).asc_nulls_first() for c in partition_cols], *order]
+    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    tagged = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_task"),
+        F.monotonically_increasing_id().alias("_pos"),
+    ).checkpoint(eager=True)
+    keys = [*partition_cols, "_task"]
+    runs = tagged.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*partition_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    runs = runs.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "_first", "_offset")
+    cond = reduce(lambda a, b: a & b, [tagged[c].eqNullSafe(runs[f"_r_{c}"]) for c in keys])
+    numbered = tagged.join(runs, cond, "inner").withColumn(
+        name, (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("bigint")
+    )
+    return numbered.drop("_task", "_pos", "_first", "_offset", *[f"_r_{c}" for c in keys])
