@@ -22,6 +22,11 @@ def utc_instant(text: Column) -> Column:
     session time zone, so 2025-08-17T16:30:00Z gives 2025-08-17 16:30:00 in a
     UTC session and in a Tokyo session alike. Unparseable text gives NULL.
     """
+    # The feed's usual form, ...T16:30:00Z, takes a cast without any regex.
+    zulu = F.when(
+        text.endswith("Z"),
+        F.substring(text, F.lit(1), F.length(text) - 1).try_cast("timestamp_ntz"),
+    )
     local = F.regexp_replace(text, _ZONE_SUFFIX, "").try_cast("timestamp_ntz")
     sign = F.regexp_extract(text, _OFFSET, 1)
     hours = F.regexp_extract(text, _OFFSET, 2)
@@ -33,7 +38,8 @@ def utc_instant(text: Column) -> Column:
             + F.coalesce(F.nullif(minutes, F.lit("")).cast("int"), F.lit(0))
         )
     )
-    return F.timestamp_add("MINUTE", -offset_minutes, local)
+    general = F.timestamp_add("MINUTE", -offset_minutes, local)
+    return F.when(text.endswith("Z"), zulu).otherwise(general)
 
 
 def zero_if_null(column: Column) -> Column:

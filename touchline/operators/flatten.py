@@ -229,21 +229,36 @@ def flatten_scorers(feed: DataFrame) -> DataFrame:
 
 
 def missing_required_fields(feed: DataFrame) -> DataFrame:
-    """Elements of accepted responses that lack a required key or carry a null load key."""
+    """Elements of accepted responses that lack a required key or carry a null load key.
+
+    Faulty elements are picked out inside each response's array before
+    anything is exploded, so only the faults become rows.
+    """
     parts = []
+    problem_type = "array<struct<field:string,problem:string>>"
     for endpoint in schemas.ENDPOINTS:
         key_path = schemas.LOAD_KEY[endpoint]
-        rows = _scanned_items(feed, endpoint).select(
-            "response_id", "endpoint", F.posexplode("items").alias("position", "x")
+        items = typed_items(endpoint, _elements(endpoint, F.col("records")))
+        faults = F.filter(
+            F.transform(
+                items,
+                lambda x, i: F.struct(
+                    i.alias("position"),
+                    F.concat(
+                        F.transform(x["_absent"], lambda p: F.struct(p.alias("field"), F.lit("absent").alias("problem"))),
+                        F.when(
+                            x["_null_key"],
+                            F.array(F.struct(F.lit(key_path).alias("field"), F.lit("null_key").alias("problem"))),
+                        ).otherwise(F.array().cast(problem_type)),
+                    ).alias("problems"),
+                ),
+            ),
+            lambda y: F.size(y["problems"]) > 0,
         )
-        problems = F.concat(
-            F.transform(F.col("x._absent"), lambda p: F.struct(p.alias("field"), F.lit("absent").alias("problem"))),
-            F.when(
-                F.col("x._null_key"),
-                F.array(F.struct(F.lit(key_path).alias("field"), F.lit("null_key").alias("problem"))),
-            ).otherwise(F.array().cast("array<struct<field:string,problem:string>>")),
+        rows = scanned(feed, endpoint).select("response_id", "endpoint", F.explode(faults).alias("f"))
+        exploded = rows.select(
+            "response_id", "endpoint", F.col("f.position").alias("position"), F.explode("f.problems").alias("p")
         )
-        exploded = rows.select("response_id", "endpoint", "position", F.explode(problems).alias("p"))
         parts.append(exploded.select("response_id", "endpoint", "position", "p.field", "p.problem"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.dropDuplicates(["response_id", "position", "field"])
