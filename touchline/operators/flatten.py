@@ -167,8 +167,11 @@ def _exploded(rows: DataFrame, endpoint: str, index_name: str) -> DataFrame:
         "fetched_at",
         "competition",
         "season",
-        F.posexplode("items").alias(index_name, "x"),
+        F.posexplode_outer("items").alias(index_name, "x"),
     )
+    # The outer explode and a filter on its output keep Spark from inferring a
+    # filter on the items array that it would evaluate a second time.
+    out = out.where(F.col(index_name).isNotNull())
     return out.select(
         "response_id", index_name, "fetched_at", "competition", "season",
         *[F.col("x")[f].alias(f) for f in fields],
@@ -206,7 +209,7 @@ def scorer_rows(rows: DataFrame) -> DataFrame:
 
 
 def _scanned_items(feed: DataFrame, endpoint: str) -> DataFrame:
-    rows = scanned(feed, endpoint)
+    rows = scanned(feed, endpoint, keep_unparsed=True)
     return rows.withColumn("items", typed_items(endpoint, _elements(endpoint, F.col("records"))))
 
 
@@ -255,7 +258,9 @@ def missing_required_fields(feed: DataFrame) -> DataFrame:
             ),
             lambda y: F.size(y["problems"]) > 0,
         )
-        rows = scanned(feed, endpoint).select("response_id", "endpoint", F.explode(faults).alias("f"))
+        rows = scanned(feed, endpoint, keep_unparsed=True).select(
+            "response_id", "endpoint", F.explode_outer(faults).alias("f")
+        ).where(F.col("f").isNotNull())
         exploded = rows.select(
             "response_id", "endpoint", F.col("f.position").alias("position"), F.explode("f.problems").alias("p")
         )

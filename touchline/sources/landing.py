@@ -65,17 +65,21 @@ def parsed(feed: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
-def scanned(feed: DataFrame, endpoint: str) -> DataFrame:
+def scanned(feed: DataFrame, endpoint: str, keep_unparsed: bool = False) -> DataFrame:
     """Rows of one endpoint whose reply is a JSON object carrying the record array.
 
     Not deduplicated: copies of a landed file stay as identical rows, which the
     key-level steps downstream absorb without a separate shuffle of bodies.
     Adds the envelope: competition, season (JSON number or text, as text) and
     whether each envelope key is present at all.
+
+    With keep_unparsed, rows that fail are kept with NULL records, for callers
+    that explode the records anyway: a filter on a parsed column would be
+    pushed below the parse and evaluate it again.
     """
-    rows = parsed(feed.where(F.col("endpoint") == endpoint)).where(
-        F.col("doc").isNotNull() & F.col("records").isNotNull()
-    )
+    rows = parsed(feed.where(F.col("endpoint") == endpoint))
+    if not keep_unparsed:
+        rows = rows.where(F.col("doc").isNotNull() & F.col("records").isNotNull())
     return rows.select(
         "response_id",
         "endpoint",
