@@ -28,11 +28,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from zstandard import compress, decompress
 
 GRAM = 20
-# Text that is hashed at once, and suffixes that are sorted as one batch.
+# Text that is hashed at once, and text of a scan batch whose anchors are sent together.
 BYTES_AT_ONCE = 1 << 18
+BYTES_PER_BATCH = 1 << 23
+# Suffixes that are sorted as one batch, and suffixes about which a family is closed.
 SUFFIXES_AT_ONCE = 1 << 17
+SUFFIXES_PER_FAMILY = 1 << 20
 # A document without an id comes after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -132,17 +136,20 @@ def _deal(keys: np.ndarray, *columns: np.ndarray) -> dict[int, list[np.ndarray]]
 
 
 def _blobs(schema: str, rows: list[tuple]) -> pa.Table:
-    """A table with an int column and binary columns; arrays become their bytes."""
+    """A table with an int column and binary columns that hold compressed arrays, column by column."""
     names = [column.split()[0] for column in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
-    arrays = [pa.array(columns[0], pa.int32())]
-    arrays += [pa.array([bytes(x) if isinstance(x, (bytes, bytearray)) else x.tobytes() for x in c], pa.binary()) for c in columns[1:]]
+    packed = ([compress(x if isinstance(x, bytes) else x.T.tobytes(), 1) for x in column] for column in columns[1:])
+    arrays = [pa.array(columns[0], pa.int32()), *(pa.array(column, pa.binary()) for column in packed)]
     return pa.Table.from_arrays(arrays, names=names)
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The arrays of a binary column, one after the other."""
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+def _joined(table: pa.Table, name: str, kind: type, width: int = 1) -> np.ndarray:
+    """The arrays of a binary column of _blobs, one after the other; width columns make a matrix."""
+    parts = [np.frombuffer(decompress(part.as_py()), kind) for part in table.column(name)]
+    if width > 1:
+        return np.concatenate([np.zeros((0, width), kind), *(part.reshape(width, -1).T for part in parts)])
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
 class SuffixFamily:
@@ -196,13 +203,20 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], flags, [0]]))).reshape(-1, 2)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A scan batch in parts of about BYTES_PER_BATCH of text."""
+    sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_PER_BATCH)) + 1).tolist()
+    return (batch.slice(start, end - start) for start, end in zip([0, *cuts], [*cuts, len(sizes)]))
+
+
 def _share_anchors(length: int, slices: int) -> Callable:
     """Step 1, in scan batches: one (anchor, document) for each anchor, and what repeats within the batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in _portions(batch)):
             keys = batch.column(0).to_numpy().view(np.uint64)
-            text, codes, _, _ = _document_anchors(batch.column(1), length)
+            text, codes = _document_anchors(batch.column(1), length)[:2]
             codes = _short(codes.astype(np.uint64), slices)
             order = np.argsort(codes, kind="stable")
             text, codes = text[order], codes[order]
@@ -255,16 +269,17 @@ def _share_contexts(length: int, slices: int) -> Callable:
             contexts.append(body[start:end])
         owners = documents[text]
         covered = owners > _smallest(contexts, owners)
-        spans = np.stack([keys[text].view(np.int64), first, last + length], axis=1)
+        spans = np.column_stack([keys[text].view(np.int64), first, last + length])
         known = _deal(_part(keys[text[covered]], slices), spans[covered])
         open_ = np.flatnonzero(~covered)
-        places = np.column_stack([spans[open_], owners[open_]])
-        dealt = _deal(_part(codes[open_], slices), open_, codes[open_], places)
+        places = np.column_stack([spans[open_, :2], owners[open_]])
+        sent = (codes[open_] // np.uint64(slices)).astype(np.uint32)
+        dealt = _deal(_part(codes[open_], slices), open_, sent, places)
         rows = []
         for i in sorted({*dealt, *known}):
             chosen, anchors, where = dealt.get(i, (np.zeros(0, np.int64), b"", b""))
             parts = [contexts[j] for j in chosen.tolist()]
-            sizes = np.array([len(part) for part in parts], np.uint32)
+            sizes = np.array([len(part) for part in parts], np.uint16)
             rows.append((i, b"".join(parts), sizes, anchors, where, *known.get(i, (b"",))))
         return _blobs(CONTEXTS, rows)
 
@@ -284,29 +299,33 @@ def _match_buckets(length: int, slices: int) -> Callable:
     """Step 3, in buckets: the spans of each document that a smaller document has too, by slice."""
 
     def run(table: pa.Table) -> pa.Table:
-        sizes, codes = _joined(table, "sizes", np.uint32), _joined(table, "codes", np.uint64)
-        places = _joined(table, "places", np.int64).reshape(-1, 4)
-        text, ends = b"".join(table.column("text").to_pylist()), np.cumsum(sizes, dtype=np.int64)
-        contexts = [text[end - size : end] for end, size in zip(ends.tolist(), sizes.tolist())]
-        owners = places[:, 3]
+        sizes, codes = _joined(table, "sizes", np.uint16).astype(np.int64), _joined(table, "codes", np.uint32)
+        keys, first, owners = _joined(table, "places", np.int64, 3).T
+        contexts = []
+        for part, lengths in zip(table.column("text"), table.column("sizes")):
+            text, ends = decompress(part.as_py()), np.cumsum(np.frombuffer(decompress(lengths.as_py()), np.uint16), dtype=int)
+            contexts += [text[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
         covered = owners > _smallest(contexts, owners)
-        spans = [_joined(table, "known", np.int64).reshape(-1, 3), places[covered, :3]]
+        whole = np.column_stack([keys, first, first + sizes])[covered]
+        spans = [_joined(table, "known", np.int64, 3), whole]
         # What is left has no smaller document with the whole context. Anchors with
         # a single context are done; the others may share shorter strings.
         left = np.flatnonzero(~covered)
         distinct: dict[bytes, list[int]] = {}
         for i in left[np.argsort(owners[left], kind="stable")].tolist():
             distinct.setdefault(contexts[i], []).append(i)
-        anchors, counts = np.unique([codes[same[0]] for same in distinct.values()], return_counts=True)
-        several = set(anchors[counts > 1].tolist())
-        rest = [(context, same) for context, same in distinct.items() if int(codes[same[0]]) in several]
-        if rest:
-            flags = match_contexts([context for context, _ in rest], owners[[same[0] for _, same in rest]], length)
-            for (_, same), flag in zip(rest, flags):
-                if flag.any():
-                    for start, end in _runs(flag).tolist():
-                        begins = places[same, 1] + start
-                        spans.append(np.column_stack([places[same, 0], begins, begins + end - start - 1 + length]))
+        one = np.array([same[0] for same in distinct.values()], np.int64)
+        _, at, counts = np.unique(codes[one], return_inverse=True, return_counts=True)
+        suffixes = np.cumsum(np.bincount(at, (sizes[one] - length + 1) * (counts[at] > 1)))
+        # Strings only match under one anchor, so a few anchors at a time have a family of their own.
+        families = _deal((suffixes[at] // SUFFIXES_PER_FAMILY)[counts[at] > 1], one[counts[at] > 1])
+        for (chosen,) in families.values():
+            flags = match_contexts([contexts[i] for i in chosen.tolist()], owners[chosen], length)
+            for i, flag in zip(chosen.tolist(), flags):
+                for start, end in _runs(flag).tolist() if flag.any() else ():
+                    same = distinct[contexts[i]]
+                    begins = first[same] + start
+                    spans.append(np.column_stack([keys[same], begins, begins + end - start - 1 + length]))
         found = np.concatenate(spans)
         return _blobs(SPANS, [(i, part) for i, (part,) in _deal(_part(found[:, 0].view(np.uint64), slices), found).items()])
 
@@ -317,7 +336,7 @@ def _merge_spans(length: int, schema: pa.Schema) -> Callable:
     """Last step, in slices: the documents with their merged spans and what is left of their text."""
 
     def run(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(spans.column("spans").to_pylist()), np.int64).reshape(-1, 3)
+        found = _joined(spans, "spans", np.int64, 3)
         by_key = {key: part for key, (part,) in _deal(found[:, 0], found[:, 1:]).items()}
         removed, kept = [], []
         for key, text in zip(docs.column("_key").to_pylist(), docs.column("_text").to_pylist()):
