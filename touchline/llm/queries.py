@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language, packing, simhash, suffix_index
+from touchline.llm import (
+    decontamination,
+    html_text,
+    language,
+    lattice,
+    packing,
+    passages,
+    sharding,
+    simhash,
+    suffix_index,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +74,40 @@ def suffix_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("_removed").cast("bigint").alias("n_spans"),
         F.sha2("_kept", 256).alias("kept_sha256"),
     )
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard out of 24 for every document, with equal texts together and near-equal sums of bytes."""
+    return sharding.shard_documents(_table(spark, tables_dir, "documents"), shards=24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near duplicates and group of every embedding, within its label."""
+    return lattice.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of each document that an earlier document has too."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
