@@ -94,7 +94,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

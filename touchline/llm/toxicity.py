@@ -147,13 +147,14 @@ def _features(found: np.ndarray) -> np.ndarray:
     return np.column_stack([found, np.log1p(found.sum(axis=1))])
 
 
-def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id") -> ToxicityModel:
-    """Model from labelled documents (id_col, text, toxic 0 or 1); rows without a label don't count.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Model from docs (id_col, text_col) and labels (id_col, toxic 0 or 1); other labels don't count.
 
-    Of more than SAMPLE rows, those with the smallest hash of their id are taken.
+    Of more than SAMPLE labels, those with the smallest hash of their id are taken.
     """
-    rows = labelled.where("toxic in (0, 1)").select(F.xxhash64(id_col).alias("at"), "text", F.col("toxic").cast("int"))
-    sample = checkpointed(rows.orderBy("at").limit(SAMPLE).select("text", "toxic").repartition("text"))
+    known = labels.where("toxic in (0, 1)").select(id_col, F.col("toxic").cast("int").alias("toxic")).distinct()
+    chosen = F.broadcast(known.orderBy(F.xxhash64(id_col), "toxic").limit(SAMPLE))  # no more than SAMPLE short rows
+    sample = checkpointed(docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select("text", "toxic"))
     terms = find_lexicon(sample)
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
