@@ -116,7 +116,7 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def find_shingles(docs: DataFrame) -> DataFrame:
-    """(paragraph, shingles) of all paragraphs of docs, as find_paragraphs names them."""
+    """(paragraph, distinct shingles) of all paragraphs of docs, as find_paragraphs names them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _batches(batches):
@@ -124,30 +124,35 @@ def find_shingles(docs: DataFrame) -> DataFrame:
             if len(text):
                 named = _over(np.add, _mixed(shingles, 99), starts, stops).view(np.int64)
                 named, first = np.unique(named, return_index=True)
-                parts = [shingles[a : b - SHINGLE + 1].view(np.int64) for a, b in zip(starts[first], stops[first])]
+                short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                parts = [np.unique(short[a : b - SHINGLE + 1]) for a, b in zip(starts[first], stops[first])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(named), pa.array(parts, pa.list_(pa.int64()))], names=["paragraph", "shingles"]
+                    [pa.array(named), pa.array(parts, pa.list_(pa.int32()))], names=["paragraph", "shingles"]
                 )
 
-    return docs.mapInArrow(run, "paragraph bigint, shingles array<bigint>")
+    return docs.mapInArrow(run, "paragraph bigint, shingles array<int>")
 
 
-def similar_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """(a, b): unlike paragraphs that share a band and whose shingles have a Jaccard similarity of SIMILARITY."""
-    single = paragraphs.groupBy("paragraph").agg(F.first("bands").alias("bands"))
+def similar_paragraphs(docs: DataFrame, single: DataFrame) -> DataFrame:
+    """(a, b): unlike paragraphs that share a band and whose shingles have a Jaccard similarity of SIMILARITY.
+
+    single has each paragraph once. Most bands belong to one paragraph only, so
+    those with a neighbour in the same band are found first, in one sorted pass.
+    """
     banded = single.select("paragraph", F.posexplode("bands").alias("at", "band"))
-    left, right = banded.alias("x"), banded.alias("y")
-    same = (F.col("x.at") == F.col("y.at")) & (F.col("x.band") == F.col("y.band"))
+    order = Window.partitionBy("at", "band").orderBy("paragraph")
+    beside = banded.withColumns({"before": F.lag("paragraph").over(order), "after": F.lead("paragraph").over(order)})
+    met = checkpointed(beside.where("before is not null or after is not null").select("at", "band", "paragraph"))
     pairs = checkpointed(
-        left.join(right, same & (F.col("x.paragraph") < F.col("y.paragraph")))
-        .select(F.col("x.paragraph").alias("a"), F.col("y.paragraph").alias("b"))
+        met.withColumnRenamed("paragraph", "a")
+        .join(met.withColumnRenamed("paragraph", "b"), ["at", "band"])
+        .where("a < b")
+        .select("a", "b")
         .distinct()
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
-    shingles = checkpointed(
-        find_shingles(docs).join(wanted, "paragraph").groupBy("paragraph").agg(F.array_distinct(F.first("shingles")).alias("s"))
-    )
-    sides = pairs.join(shingles.withColumnsRenamed({"paragraph": "a", "s": "s"}), "a").join(
+    shingles = checkpointed(find_shingles(docs).join(wanted, "paragraph").groupBy("paragraph").agg(F.min("shingles").alias("s")))
+    sides = pairs.join(shingles.withColumnRenamed("paragraph", "a"), "a").join(
         shingles.withColumnsRenamed({"paragraph": "b", "s": "t"}), "b"
     )
     common = F.size(F.array_intersect("s", "t"))
@@ -164,10 +169,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     paragraphs = find_paragraphs(texts.where("doc_id is not null and text is not null"))
-    nodes = connected_components(similar_paragraphs(texts, paragraphs))
     place = F.struct("doc_id", "number")
-    first = paragraphs.groupBy("paragraph").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    several = first.join(nodes.withColumnRenamed("node", "paragraph"), "paragraph", "left").where("n > 1 or component is not null")
+    single = checkpointed(
+        paragraphs.groupBy("paragraph").agg(F.min("bands").alias("bands"), F.count("*").alias("n"), F.min(place).alias("first"))
+    )
+    nodes = connected_components(similar_paragraphs(texts, single))
+    several = single.join(nodes.withColumnRenamed("node", "paragraph"), "paragraph", "left").where("n > 1 or component is not null")
     several = checkpointed(several.select("paragraph", "first", F.coalesce("component", "paragraph").alias("cluster")))
     kept = several.groupBy("cluster").agg(F.min("first").alias("kept"))
     removed = paragraphs.drop("bands").join(several.join(kept, "cluster").select("paragraph", "kept"), "paragraph").where(place != F.col("kept"))
