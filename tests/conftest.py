@@ -1,18 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from touchline.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    """Folder of the named test tables, e.g. tables('sf0.001') or tables('odd')."""
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

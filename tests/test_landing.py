@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from feeds import envelope, feed, match, row, scorer, standing
+from touchline.functions.scalars import utc_instant
 from touchline.operators import flatten as fl
 from touchline.sources import landing
 
@@ -101,3 +102,23 @@ def test_late_landings_count_newer_files_landed_first(spark):
     ]
     got = [(r.response_id, r.newer_landed) for r in landing.late_landings(feed(spark, rows)).collect()]
     assert got == [(1, 2)]
+
+
+def test_text_after_the_object_rejects_and_repeated_keys_do_not(spark):
+    good = '{"matches": [], "matches": [{"id": 1}]}'
+    rows = feed(spark, [row(1, "matches", good, "2024-09-01T00:00:00"), row(2, "matches", good + " and more", "2024-09-01T00:00:00")])
+    assert {r.response_id: r.reason for r in landing.parsed(rows).collect()} == {1: None, 2: "not_json"}
+
+
+def test_late_landing_is_found_when_the_newer_file_landed_before_its_fetch_time(spark):
+    rows = feed(spark, [
+        row(1, "matches", "{}", "2024-09-01T00:00:00", "2024-09-02T00:00:00"),
+        row(2, "matches", "{}", "2024-09-05T00:00:00", "2024-09-01T12:00:00"),
+    ])
+    assert [(r.response_id, r.newer_landed) for r in landing.late_landings(rows).collect()] == [(1, 1)]
+
+
+def test_date_without_a_time_has_no_offset(spark):
+    texts = spark.createDataFrame([("2024-08-17",), ("2024-08-17T16:30:00+02:00",)], "t string")
+    got = [str(r[0]) for r in texts.select(utc_instant(texts.t)).collect()]
+    assert got == ["2024-08-17 00:00:00", "2024-08-17 14:30:00"]

@@ -3,6 +3,7 @@
 import os
 
 from feeds import envelope, feed, match, row, scorer, standing
+from touchline import schemas
 from touchline.plans import ingest
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.ingest import run_ingest
@@ -56,31 +57,71 @@ def test_update_on_conflict_gives_fixtures_their_result(spark, scratch):
     assert _sorted(wh.raw("raw_matches"), "match_id", "status", "home_score") == [(1002, "FINISHED", 1)]
 
 
-def test_standings_upsert_four_then_five_rows(spark, scratch):
-    four = [
-        standing("Arsenal", 1, 3, 3, 0, 0, 8, 2, 9),
-        standing("Chelsea", 2, 3, 1, 2, 0, 5, 3, 5),
-        standing("Liverpool", 3, 3, 1, 0, 2, 4, 6, 3),
-        standing("Everton", 4, 3, 0, 1, 2, 2, 7, 1),
+def test_standings_upsert_replaces_known_teams_and_keeps_the_rest(spark, scratch):
+    before = [
+        standing("Norvik", 1, 2, 2, 0, 0, 5, 1, 6),
+        standing("Halden", 2, 2, 1, 0, 1, 3, 3, 3),
+        standing("Tolm", 3, 2, 0, 0, 2, 1, 5, 0),
     ]
+    after = [
+        standing("Tolm", 3, 3, 1, 0, 2, 4, 5, 3),
+        standing("Brask", 4, 1, 0, 1, 0, 2, 2, 1),
+        standing("Ulvik", 5, 1, 0, 0, 1, 0, 1, 0),
+    ]
+    wh = _warehouse(spark, scratch)
+    ingest.load_standings(feed(spark, [row(1, "standings", _table(*before), "2024-10-01T00:00:00")]), wh)
+    report = ingest.load_standings(feed(spark, [row(2, "standings", _table(*after), "2024-10-09T00:00:00")]), wh)
+    assert (report.inserted, report.updated) == (2, 1)
+    got = _sorted(wh.raw("raw_standings"), "team", "played", "points", "goal_difference")
+    assert got == [("Brask", 1, 1, 0), ("Halden", 2, 3, 0), ("Norvik", 2, 6, 4), ("Tolm", 3, 3, -1), ("Ulvik", 1, 0, -1)]
+    next_season = _table(standing("Tolm", 1, 1, 1, 0, 0, 2, 0, 3), season="2025")
+    ingest.load_standings(feed(spark, [row(3, "standings", next_season, "2025-09-10T00:00:00")]), wh)
+    assert _sorted(wh.raw("raw_standings").where("team = 'Tolm'"), "season", "points") == [("2024", 3), ("2025", 3)]
+
+
+def test_match_that_leaves_a_season_of_its_own_is_stored_once(spark, scratch):
+    fixture = match(71, "Norvik", "Tolm", None, None, "2024-09-07T13:00:00Z", status="TIMED")
+    moved = match(71, "Norvik", "Tolm", 1, 0, "2025-09-07T13:00:00Z")
+    wh = _warehouse(spark, scratch)
+    ingest.load_matches(feed(spark, [row(1, "matches", _matches(fixture), "2024-09-01T00:00:00")]), wh)
+    later = feed(spark, [row(2, "matches", _matches(moved, season="2025"), "2025-09-08T00:00:00")])
+    ingest.load_matches(later, wh, on_conflict="update")
+    assert _sorted(wh.raw("raw_matches"), "match_id", "season", "home_score") == [(71, "2025", 1)]
+
+
+def test_batch_load_never_changes_a_stored_match(spark, scratch):
+    played = match(72, "Brask", "Halden", 3, 1, "2024-09-07T13:00:00Z")
+    before = match(72, "Brask", "Halden", None, None, "2024-09-07T13:00:00Z", status="TIMED")
     wh = _warehouse(spark, scratch)
-    ingest.load_standings(feed(spark, [row(1, "standings", _table(*four), "2024-09-01T00:00:00")]), wh)
-    second = [standing("Arsenal", 1, 4, 4, 0, 0, 10, 2, 12), standing("Newcastle", 5, 4, 1, 1, 2, 4, 6, 4)]
-    report = ingest.load_standings(feed(spark, [row(2, "standings", _table(*second), "2024-09-08T00:00:00")]), wh)
-    assert (report.inserted, report.updated) == (1, 1)
-    table = {r.team: r for r in wh.raw("raw_standings").collect()}
-    assert len(table) == 5
-    assert (table["Arsenal"].played, table["Arsenal"].points, table["Arsenal"].goal_difference) == (4, 12, 8)
-    other_season = row(3, "standings", _table(standing("Arsenal", 1, 1, 1, 0, 0, 1, 0, 3), season="2025"), "2025-08-20T00:00:00")
-    ingest.load_standings(feed(spark, [other_season]), wh)
-    assert wh.raw("raw_standings").where("team = 'Arsenal'").count() == 2
+    ingest.load_matches(feed(spark, [row(2, "matches", _matches(played), "2024-09-08T00:00:00")]), wh)
+    ingest.load_matches(feed(spark, [row(1, "matches", _matches(before), "2024-09-01T00:00:00")]), wh)
+    assert _sorted(wh.raw("raw_matches"), "match_id", "status") == [(72, "FINISHED")]
+
+
+def test_snapshot_without_a_competition_is_loaded_once(spark, scratch):
+    table = _table(standing("Ulvik", 1, 1, 1, 0, 0, 2, 0, 3), name=None)
+    landed = feed(spark, [row(1, "standings", table, "2024-09-08T00:00:00")])
+    wh = _warehouse(spark, scratch)
+    for _ in range(2):
+        ingest.load_standings(landed, wh)
+    assert _sorted(wh.raw("raw_standings"), "competition", "team") == [(None, "Ulvik")]
+
+
+def test_interrupted_first_write_is_done_again(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    os.makedirs(os.path.join(scratch, "wh", "raw_matches", "_temporary"))  # what a stopped write leaves
+    seed = spark.createDataFrame(
+        [(1, 5, "Test League", "2024", 1, "FINISHED", "A", "B", 1, 0, None, None)], schemas.RAW_MATCHES
+    )
+    wh.create_tables({"raw_matches": seed})
+    assert wh.raw("raw_matches").count() == 1
 
 
 def test_snapshot_nulls_overwrite_empty_is_noop_duplicates_reject(spark, scratch):
     wh = _warehouse(spark, scratch)
-    first = {**envelope(), "scorers": [scorer("Saka", "Arsenal", 6, 3, 1)]}
+    first = {**envelope(), "scorers": [scorer("Ivar Lund", "Norvik", 4, 2, 0)]}
     ingest.load_scorers(feed(spark, [row(1, "scorers", first, "2024-09-01T00:00:00")]), wh)
-    reload = {**envelope(), "scorers": [scorer("Saka", "Arsenal", 8, keep_optional=False)]}
+    reload = {**envelope(), "scorers": [scorer("Ivar Lund", "Norvik", 5, keep_optional=False)]}
     empty = {**envelope(), "scorers": []}
     twice = {**envelope(), "scorers": [scorer("X", "A", 1), scorer("X", "A", 2)]}
     report = ingest.load_scorers(feed(spark, [
@@ -90,7 +131,7 @@ def test_snapshot_nulls_overwrite_empty_is_noop_duplicates_reject(spark, scratch
     ]), wh)
     assert report.rejected_count() == 1
     got = _sorted(wh.raw("raw_scorers"), "player_name", "goals", "assists", "penalties")
-    assert got == [("Saka", 8, None, None)]
+    assert got == [("Ivar Lund", 5, None, None)]
 
 
 def _land(spark, landing, name, rows):

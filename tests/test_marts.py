@@ -25,28 +25,27 @@ def raw_standings(spark, rows, season="2024", competition="Test League"):
 
 
 MINI_SEASON = [
-    (2001, 1, "FINISHED", "Arsenal", "Everton", 3, 0, "2024-08-17 14:00:00"),
-    (2002, 1, "FINISHED", "Chelsea", "Liverpool", 2, 1, "2024-08-17 16:30:00"),
-    (2003, 2, "FINISHED", "Liverpool", "Arsenal", 1, 2, "2024-08-24 14:00:00"),
-    (2004, 2, "FINISHED", "Everton", "Chelsea", 1, 1, "2024-08-24 16:30:00"),
-    (2005, 3, "FINISHED", "Arsenal", "Chelsea", 2, 1, "2024-08-31 14:00:00"),
-    (2006, 3, "FINISHED", "Liverpool", "Everton", 3, 1, "2024-08-31 16:30:00"),
-    (2007, 4, "SCHEDULED", "Everton", "Arsenal", None, None, "2024-09-14 14:00:00"),
+    (31, 1, "FINISHED", "Norvik", "Halden", 0, 2, "2024-09-07 13:00:00"),
+    (32, 1, "FINISHED", "Brask", "Tolm", 1, 1, "2024-09-08 15:00:00"),
+    (33, 2, "FINISHED", "Halden", "Brask", 4, 1, "2024-09-21 13:00:00"),
+    (34, 2, "FINISHED", "Tolm", "Norvik", 0, 1, "2024-09-22 15:00:00"),
+    (35, 3, "FINISHED", "Brask", "Norvik", 2, 2, "2024-10-05 13:00:00"),
+    (36, 3, "TIMED", "Halden", "Tolm", None, None, "2024-10-06 15:00:00"),
 ]
 
 
 def test_team_form_mini_season(spark):
     mart = form.mart_team_form(staging.stg_matches(raw_matches(spark, MINI_SEASON)))
     got = {r.team: r for r in mart.collect()}
-    assert sorted(got) == ["Arsenal", "Chelsea", "Everton", "Liverpool"]
-    a = got["Arsenal"]
-    assert (a.total_points, a.total_played, a.total_goals_scored, a.total_goals_conceded) == (9, 3, 7, 2)
-    assert (a.points_per_game, a.home_points, a.away_points, a.form_string) == (3.0, 6, 3, "W W W")
-    c = got["Chelsea"]
-    assert (c.total_points, c.points_per_game, c.form_string) == (4, 1.33, "W D L")
-    assert got["Liverpool"].form_string == "L L W"
-    e = got["Everton"]
-    assert (e.total_points, e.season_goal_difference, e.points_per_game, e.form_string) == (1, -5, 0.33, "L D L")
+    assert sorted(got) == ["Brask", "Halden", "Norvik", "Tolm"]
+    norvik = got["Norvik"]  # 0-2 at home, then 1-0 and 2-2 away
+    assert (norvik.total_points, norvik.total_played) == (4, 3)
+    assert (norvik.total_goals_scored, norvik.total_goals_conceded) == (3, 4)
+    assert (norvik.points_per_game, norvik.home_points, norvik.away_points) == (1.33, 0, 4)
+    assert norvik.form_string == "L W D"
+    brask = got["Brask"]
+    assert (brask.total_points, brask.season_goal_difference, brask.points_per_game) == (2, -3, 0.67)
+    assert (got["Halden"].form_string, got["Tolm"].form_string, brask.form_string) == ("W W", "D L", "D L D")
 
 
 def test_form_string_is_oldest_first_over_last_five(spark):
@@ -78,13 +77,13 @@ def test_same_day_higher_match_id_is_newer_and_null_score_is_a_loss(spark):
 
 def test_results_season_ignores_later_unplayed_season(spark):
     played = raw_matches(spark, MINI_SEASON[:2], season="2024")
-    future = raw_matches(spark, [MINI_SEASON[6]], season="2025")
+    future = raw_matches(spark, [MINI_SEASON[5]], season="2025")
     cur = form.current_results(staging.stg_matches(played.unionByName(future)))
     assert {r.season for r in cur.collect()} == {"2024"}
 
 
 def test_nothing_finished_gives_empty_marts(spark):
-    rows = [MINI_SEASON[6]]
+    rows = [MINI_SEASON[5]]
     assert form.mart_team_form(staging.stg_matches(raw_matches(spark, rows))).count() == 0
     empty = raw_standings(spark, [("A", 1, 0, 0, 0, 0, 0, 0, 0)])
     assert standings.mart_standings(staging.stg_standings(empty)).count() == 0
@@ -124,4 +123,4 @@ def test_stage_matches_date_does_not_move_with_session_zone(spark):
         stg = staging.stg_matches(raw_matches(spark, [MINI_SEASON[1]])).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert str(stg.match_date) == "2024-08-17"
+    assert str(stg.match_date) == "2024-09-08"

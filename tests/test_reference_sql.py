@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from league_tables import tables
 from oracle import compare
 from touchline.operators import form, quality, results, staging, standings
 from touchline.plans import jobs

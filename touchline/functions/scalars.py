@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 zone designator at the end of an instant: Z, +hh:mm, +hhmm or +hh.
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
-_OFFSET = r"([+-])(\d{2}):?(\d{2})?$"
+# ISO-8601 zone designator at the end of a time part: Z, +hh:mm, +hhmm or +hh.
+# A date alone has none, though it ends like one.
+_ZONE_SUFFIX = r"([T ].*?)(Z|z|[+-]\d{2}(:?\d{2})?)$"
+_OFFSET = r"[T ].*([+-])(\d{2}):?(\d{2})?$"
 
 
 def utc_instant(text: Column) -> Column:
@@ -27,7 +28,7 @@ def utc_instant(text: Column) -> Column:
         text.endswith("Z"),
         F.substring(text, F.lit(1), F.length(text) - 1).try_cast("timestamp_ntz"),
     )
-    local = F.regexp_replace(text, _ZONE_SUFFIX, "").try_cast("timestamp_ntz")
+    local = F.regexp_replace(text, _ZONE_SUFFIX, "$1").try_cast("timestamp_ntz")
     sign = F.regexp_extract(text, _OFFSET, 1)
     hours = F.regexp_extract(text, _OFFSET, 2)
     minutes = F.regexp_extract(text, _OFFSET, 3)

@@ -133,7 +133,7 @@ def _correct_matches(plan: DataFrame, stored: DataFrame, warehouse: Warehouse, l
     affected = stored.join(seasons, stored["season"].eqNullSafe(seasons["season"]), "left_semi")
     kept = affected.join(fixes.select("match_id"), "match_id", "left_anti")
     fixed = _as_stored(fixes.withColumn("id", F.col("stored_id")), loaded_at)
-    warehouse.overwrite_seasons("raw_matches", kept.unionByName(fixed, allowMissingColumns=True))
+    warehouse.overwrite_seasons("raw_matches", kept.unionByName(fixed, allowMissingColumns=True), seasons)
 
 
 def load_matches(
@@ -141,9 +141,15 @@ def load_matches(
     warehouse: Warehouse,
     on_conflict: str = "skip",
     loaded_at: Column | None = None,
+    correct_late: bool = False,
 ) -> LoadReport:
     """Load matches: insert unseen match ids (default) or, with on_conflict='update',
-    let stored matches take their latest landed state."""
+    let stored matches take their latest landed state.
+
+    With correct_late, a file that lands late with an earlier sighting of a match
+    replaces the row that this system loaded from a later one; a stream needs
+    that to end up with what one load of all files gives.
+    """
     stored = warehouse.read("raw_matches")
     verdicts = materialized_verdicts(feed, "matches")
     rejected = fl.rejections_of(verdicts)
@@ -154,14 +160,15 @@ def load_matches(
             F.count_if(F.col("action") == "insert").alias("inserted"),
             F.count_if(F.col("action") == "correct").alias("corrected"),
         ).first()
-        if counts["corrected"]:
+        corrected = counts["corrected"] if correct_late else 0
+        if corrected:
             _correct_matches(plan, stored, warehouse, loaded_at)
         if counts["inserted"]:
             fresh = plan.where(F.col("action") == "insert")
             current = warehouse.read("raw_matches")
             warehouse.append("raw_matches", _as_stored(merge.with_new_ids(fresh, current), loaded_at))
         inserted = counts["inserted"]
-        return LoadReport("matches", inserted, sightings - inserted, counts["corrected"], rejected)
+        return LoadReport("matches", inserted, sightings - inserted, corrected, rejected)
     if on_conflict != "update":
         raise ValueError(f"on_conflict must be 'skip' or 'update', not {on_conflict!r}")
     latest = merge.latest_sightings(match_batch(verdicts))
@@ -172,7 +179,10 @@ def load_matches(
         F.count_if(F.col("stored_id").isNotNull()).alias("updated"),
     ).first()
     if counts["inserted"] + counts["updated"]:
-        warehouse.overwrite_seasons("raw_matches", merged)
+        seasons = applied.select("season").unionByName(
+            applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_season").alias("season"))
+        )
+        warehouse.overwrite_seasons("raw_matches", merged, seasons.distinct())
     skipped = sightings - counts["inserted"] - counts["updated"]
     return LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected)
 
@@ -183,6 +193,21 @@ def snapshot_upsert_plan(feed: DataFrame, endpoint: str, stored: DataFrame) -> D
     return merge.snapshot_plan(snapshot_batch(feed, endpoint), stored, key, values)
 
 
+def _not_loaded_yet(plan: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The plan without inserts of rows that an earlier load of the same response has stored.
+
+    A NULL in the key never matches a stored row, so such a row would be
+    inserted again with every load.
+    """
+    loaded = stored.where(F.col("source_response_id").isNotNull()).select(
+        F.col("source_response_id").alias("_response"), *[F.col(name).alias(f"_{name}") for name in key]
+    )
+    same = F.col("stored_id").isNull() & (F.col("response_id") == F.col("_response"))
+    for name in key:
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return plan.join(loaded, same, "left_anti")
+
+
 def load_snapshot(
     feed: DataFrame, warehouse: Warehouse, endpoint: str, loaded_at: Column | None = None
 ) -> LoadReport:
@@ -194,7 +219,7 @@ def load_snapshot(
     stored = warehouse.read(table)
     verdicts = materialized_verdicts(feed, endpoint)
     rejected = fl.rejections_of(verdicts)
-    plan = snapshot_upsert_plan(verdicts, endpoint, stored).checkpoint(eager=True)
+    plan = _not_loaded_yet(snapshot_upsert_plan(verdicts, endpoint, stored), stored, key).checkpoint(eager=True)
     counts = plan.where("applies").agg(
         F.count_if(F.col("action") == "insert").alias("inserted"),
         F.count_if(F.col("action") == "update").alias("updated"),

@@ -49,9 +49,11 @@ def parsed(feed: DataFrame) -> DataFrame:
     reason   first failed rule of TRANSPORT_REASONS, NULL when the reply passes
     """
     ok_status = F.col("http_status") == 200
-    doc = F.when(
-        ok_status & F.col("body").rlike(_JSON_OBJECT_START), F.try_parse_json("body")
-    )
+    # Of a repeated key the last value counts, as in most JSON readers.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Inside another object, text after the reply's closing brace is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"reply":'), F.col("body"), F.lit("}")))
+    doc = F.when(ok_status & F.col("body").rlike(_JSON_OBJECT_START), F.variant_get(wrapped, "$.reply", "variant"))
     out = feed.withColumn("doc", doc).withColumn(
         "records", _record_array(F.col("endpoint"), F.col("doc"))
     )
@@ -231,11 +233,12 @@ def late_landings(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Responses that landed after a later fetch of the same endpoint, competition and page.
 
     A newer response S of R satisfies R.fetched_at < S.fetched_at and
-    S.landed_at < R.landed_at; since a file lands after its reply was
-    fetched, S was fetched while R was in flight. Instead of pairing every
-    response of a feed with every other, R is spread over the time buckets
-    its flight covers and joined to the responses fetched in those buckets,
-    so the candidate pairs grow with the number of concurrent flights only.
+    S.landed_at < R.landed_at. Either S was fetched while R was in flight, or,
+    where clocks disagree, S landed before and was fetched after R landed.
+    Instead of pairing every response of a feed with every other, the longer
+    interval is spread over the time buckets it covers and joined to the
+    moments in those buckets, so the candidate pairs grow with the number of
+    concurrent flights only.
     """
     meta = feed.select(
         "response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"
@@ -247,20 +250,29 @@ def late_landings(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
         # Whole hours since the epoch on the zoneless clock, then bucketed.
         return F.floor(F.timestamp_diff("HOUR", epoch, F.col(ts)) / bucket_hours)
 
-    flight = F.sequence(bucket("fetched_at"), F.greatest(bucket("fetched_at"), bucket("landed_at")))
-    late = meta.select("*", F.explode(flight).alias("bucket"))
     newer = meta.select(
         "endpoint",
         "competition_code",
         "page",
-        F.col("response_id").alias("newer_id"),
         F.col("fetched_at").alias("newer_fetched_at"),
         F.col("landed_at").alias("newer_landed_at"),
-        bucket("fetched_at").alias("bucket"),
     )
-    pairs = late.join(newer, ["endpoint", "competition_code", "page", "bucket"]).where(
-        (F.col("newer_fetched_at") > F.col("fetched_at"))
-        & (F.col("newer_landed_at") < F.col("landed_at"))
+    key = ["endpoint", "competition_code", "page", "bucket"]
+    flight = F.explode(F.sequence(bucket("fetched_at"), bucket("landed_at")))
+    in_flight = (
+        meta.where("fetched_at <= landed_at")
+        .withColumn("bucket", flight)
+        .join(newer.withColumn("bucket", bucket("newer_fetched_at")), key)
+        .where("newer_fetched_at <= landed_at")
+    )
+    backwards = F.explode(F.sequence(bucket("newer_landed_at"), bucket("newer_fetched_at")))
+    around_landing = (
+        meta.withColumn("bucket", bucket("landed_at"))
+        .join(newer.where("newer_landed_at < newer_fetched_at").withColumn("bucket", backwards), key)
+        .where("newer_fetched_at > landed_at")
+    )
+    pairs = in_flight.unionByName(around_landing).where(
+        "newer_fetched_at > fetched_at and newer_landed_at < landed_at"
     )
     return pairs.groupBy(
         "response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"

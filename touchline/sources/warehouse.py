@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from touchline import schemas
 from touchline.session import run_folder
@@ -47,11 +46,10 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(stored_schema(table)).parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
+        """Whether the table was written to the end; an interrupted first write doesn't count."""
+        context = self.spark.sparkContext
+        done = context._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
+        return done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done)
 
     def create_tables(self, seed: dict[str, DataFrame] | None = None) -> None:
         """Create every absent raw table, empty or from a DataFrame of raw rows.
@@ -69,7 +67,7 @@ class Warehouse:
                 rows = self.spark.createDataFrame([], schemas.RAW_TABLES[table])
             lineage = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LINEAGE.fields]
             rows = rows.select(*schemas.column_names(schemas.RAW_TABLES[table]), *lineage)
-            self._write(rows, table, "errorifexists")
+            self._write(rows, table, "overwrite")
 
     def read(self, table: str) -> DataFrame:
         """A raw table with its lineage columns, in declared column order."""
@@ -81,25 +79,35 @@ class Warehouse:
         """A raw table in its raw columns only."""
         return self.read(table).select(*schemas.column_names(schemas.RAW_TABLES[table]))
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str, partitions: str = "static") -> None:
         # REBALANCE lets AQE split a hot season across tasks and merge small ones.
-        rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION).parquet(
-            self.path(table)
-        )
+        writer = rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION)
+        writer.option("partitionOverwriteMode", partitions).parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a raw table."""
         self._write(rows.select(*stored_schema(table).fieldNames()), table, "append")
 
-    def overwrite_seasons(self, table: str, rows: DataFrame) -> None:
+    def overwrite_seasons(self, table: str, rows: DataFrame, affected: DataFrame | None = None) -> None:
         """Replace the seasons present in rows; other seasons stay untouched.
 
-        rows may be derived from the table itself, so they are materialized
-        first with a reliable checkpoint.
+        affected (season) names seasons that rows replace as well, even if it
+        has no row of them left. An overwrite by partition cannot empty one, so
+        the whole table is written anew in that rare case. rows may be derived
+        from the table itself, so they are materialized first with a reliable
+        checkpoint.
         """
-        frozen = rows.select(*stored_schema(table).fieldNames()).checkpoint(eager=True)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        self._write(frozen, table, "overwrite")
+        columns = stored_schema(table).fieldNames()
+        frozen = rows.select(*columns).checkpoint(eager=True)
+        mode = "dynamic"
+        if affected is not None:
+            left = frozen.select(F.col(PARTITION).alias("_left")).distinct()
+            emptied = affected.join(left, F.col(PARTITION).eqNullSafe(F.col("_left")), "left_anti")
+            if not emptied.isEmpty():
+                stored, gone = self.read(table), affected.select(F.col(PARTITION).alias("_gone")).distinct()
+                others = stored.join(gone, F.col(PARTITION).eqNullSafe(F.col("_gone")), "left_anti")
+                frozen, mode = others.unionByName(frozen).checkpoint(eager=True), "static"
+        self._write(frozen, table, "overwrite", mode)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a model in full over its previous version and return it read back."""
