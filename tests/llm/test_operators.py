@@ -150,7 +150,7 @@ def test_page_text_is_the_article(spark):
     )
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "<p")], "page_id bigint, url string, html string")
     found = {row.page_id: (row.text, row.n_chars) for row in html_text.extract_pages(pages).collect()}
-    assert found == {1: ("A & B\n\nOne line and more of it.\n\nTwo.", 36), 2: ("", 0), 3: ("", 0)}
+    assert found == {1: ("A & B\n\nOne line and more of it.\n\nTwo.", 37), 2: ("", 0), 3: ("", 0)}
 
 
 @pytest.mark.parametrize("block", [4096, 7])
@@ -170,7 +170,10 @@ def test_close_vectors_are_counted_once(spark, monkeypatch, block):
 
 
 def test_repeated_passage_is_named_with_its_keeper(spark):
-    passage = "Nobody at the harbour knew who had painted the boats. It must have been a long and cold night for the man with the brush."
+    passage = (
+        "Nobody at the harbour knew who had painted the boats. It must have been a long and cold night for the man with "
+        "the brush. By noon the whole village had come down to look at them, and the baker brought bread for everyone."
+    )
     texts = [(1, f"A start of some kind. {passage} An end."), (2, f"Here is something else entirely, you see. {passage} More."), (3, None)]
     found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string"))
     got = {row.doc_id: [run.kept_in for run in row.repeats] for row in found.collect()}
@@ -179,11 +182,11 @@ def test_repeated_passage_is_named_with_its_keeper(spark):
 
 def test_toxicity_is_learned_from_few_words(spark):
     filler = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
-    rows = [(i, " ".join([*filler[i % 250 : i % 250 + 20], *(["rotten", "vile"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]
+    rows = [(i, " ".join([*filler[i % 250 : i % 250 + 20], *(["rotten"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]
     docs = spark.createDataFrame([row[:2] for row in rows], "doc_id bigint, text string")
     labels = spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id bigint, toxic int")
     model = toxicity.learn_toxicity(docs, labels)
-    asked = spark.createDataFrame([(1, "you vile and rotten thing"), (2, "a kind word"), (3, None)], "doc_id bigint, text string")
+    asked = spark.createDataFrame([(1, "you rotten thing"), (2, "a kind word"), (3, None)], "doc_id bigint, text string")
     scores = {row.doc_id: row.score for row in toxicity.score_toxicity(asked, model).collect()}
     assert scores[1] > 0.5 > scores[2] == scores[3]
 

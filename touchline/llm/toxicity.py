@@ -118,9 +118,10 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 30) -> np.nd
     belief = np.where(balance > 0, 0.9, np.where(balance < 0, 0.1, prior))
     for _ in range(rounds):
         rates, residual = [], votes.astype(float)
-        for weight in (belief, 1 - belief):
+        for weight, members in ((belief, belief >= 0.5), (1 - belief, belief < 0.5)):
             rates.append((np.einsum("n,nvk->vk", weight, fires) + 0.1) / (weight.sum() + 1))
-            residual = residual - np.outer(weight, weight @ votes / max(weight.sum(), 1e-9))
+            if members.any():
+                residual[members] -= votes[members].mean(axis=0)
         spread = np.sqrt((residual**2).mean(axis=0)) + 1e-9
         together = np.abs(residual.T @ residual / len(votes) / np.outer(spread, spread))
         share = 1 / np.where(together > 0.5, together, 0).sum(axis=1).clip(1)
