@@ -166,3 +166,14 @@ def test_stream_matches_late_file_with_earlier_sighting(spark, scratch):
     wh = _warehouse(spark, scratch, "stream")
     run_ingest(spark, os.path.join(landing, "*"), wh, "matches", os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
     assert _sorted(wh.raw("raw_matches"), "match_id", "status") == [(7, "TIMED")]
+
+
+def test_second_load_of_the_same_responses_inserts_nothing(spark, scratch):
+    landed = feed(spark, [
+        row(1, "matches", _matches(match(81, "Tolm", "Ulvik", 1, 1, "2024-09-07T13:00:00Z")), "2024-09-08T00:00:00"),
+        row(2, "standings", _table(standing("Tolm", 1, 1, 0, 1, 0, 1, 1, 1)), "2024-09-08T00:00:00"),
+    ])
+    wh = _warehouse(spark, scratch)
+    loads = (ingest.load_matches, ingest.load_standings, ingest.load_scorers)
+    assert [load(landed, wh).inserted for load in loads] == [1, 1, 0]
+    assert [load(landed, wh).inserted for load in loads] == [0, 0, 0]

@@ -40,9 +40,10 @@ def _stg_scorers(spark, d):
     return staging.stg_scorers(read_raw(spark, d, "raw_scorers"))
 
 
-def _seeded_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
+def _seeded_warehouse(spark: SparkSession, tables_dir: str, purpose: str, *seeded: str) -> Warehouse:
+    """A new warehouse that holds the stored rows of the seeded tables, by default of all."""
     warehouse = Warehouse.new(spark, purpose)
-    warehouse.create_tables({t: read_raw(spark, tables_dir, t) for t in schemas.RAW_TABLES})
+    warehouse.create_tables({t: read_raw(spark, tables_dir, t) for t in seeded or schemas.RAW_TABLES})
     return warehouse
 
 
@@ -82,28 +83,38 @@ def refresh_by_competition(spark: SparkSession, tables_dir: str, fail_on_violati
 
 def ingest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_matches after inserting the first sighting of every unseen landed match id."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-matches")
+    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-matches", "raw_matches")
     ingest.load_matches(read_feed(spark, tables_dir), warehouse)
     return warehouse.raw("raw_matches")
 
 
 def ingest_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_standings after upserting the latest landed row of every key."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-standings")
+    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-standings", "raw_standings")
     ingest.load_standings(read_feed(spark, tables_dir), warehouse)
     return warehouse.raw("raw_standings")
 
 
 def ingest_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_scorers after upserting the latest landed row of every player key."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-scorers")
+    warehouse = _seeded_warehouse(spark, tables_dir, "ingest-scorers", "raw_scorers")
     ingest.load_scorers(read_feed(spark, tables_dir), warehouse)
     return warehouse.raw("raw_scorers")
 
 
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the loads of the three feeds into the stored raw tables did, one row per load."""
+    warehouse, feed = _seeded_warehouse(spark, tables_dir, "ingest-report"), read_feed(spark, tables_dir)
+    reports = [load(feed, warehouse) for load in (ingest.load_matches, ingest.load_standings, ingest.load_scorers)]
+    return spark.createDataFrame(
+        [(r.endpoint, r.inserted, r.skipped, r.updated, r.rejected_count()) for r in reports],
+        "endpoint string, inserted bigint, skipped bigint, updated bigint, rejected bigint",
+    )
+
+
 def append_matches_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_matches after a load whose conflicts take the latest landed state."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "append-matches-update")
+    warehouse = _seeded_warehouse(spark, tables_dir, "append-matches-update", "raw_matches")
     ingest.load_matches(read_feed(spark, tables_dir), warehouse, on_conflict="update")
     return warehouse.raw("raw_matches").drop("id")
 
