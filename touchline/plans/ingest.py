@@ -118,12 +118,6 @@ def _as_stored(rows: DataFrame, loaded_at: Column | None) -> DataFrame:
     )
 
 
-def new_match_rows(feed: DataFrame, stored: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """First sightings of match ids absent from stored, with ids and lineage, ready to append."""
-    fresh = merge.new_matches(merge.first_sightings(match_batch(feed)), stored)
-    return _as_stored(merge.with_new_ids(fresh, stored), loaded_at)
-
-
 def _correct_matches(plan: DataFrame, stored: DataFrame, warehouse: Warehouse, loaded_at: Column | None) -> None:
     fixes = plan.where(F.col("action") == "correct")
     seasons = fixes.select("season").unionByName(

@@ -114,6 +114,3 @@ class Warehouse:
         schema = rows.schema
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def read_model(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
