@@ -4,7 +4,7 @@ import pytest
 
 from league_tables import tables
 from oracle import compare
-from touchline.operators import form, quality, results, staging, standings
+from touchline.operators import form, quality, results, scorers, staging, standings, team_names
 from touchline.plans import jobs
 from touchline.sources import landing
 
@@ -29,6 +29,9 @@ CASES = [
     (jobs.mart_team_form, form.MART_TEAM_FORM_SQL),
     (jobs.mart_team_form_by_competition, form.MART_TEAM_FORM_BY_COMPETITION_SQL),
     (jobs.league_tables_from_results, results.LEAGUE_TABLES_FROM_RESULTS_SQL),
+    (jobs.tables_by_matchday, results.TABLES_BY_MATCHDAY_SQL),
+    (jobs.mart_top_scorers, scorers.MART_TOP_SCORERS_SQL),
+    (jobs.team_name_map, team_names.TEAM_NAME_MAP_SQL),
     (jobs.standings_vs_results, results.STANDINGS_VS_RESULTS_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),

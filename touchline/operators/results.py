@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.form import finished, team_matches
@@ -50,6 +50,50 @@ def league_tables_from_results(stg_matches: DataFrame) -> DataFrame:
     )
 
 
+def tables_by_matchday(stg_matches: DataFrame) -> DataFrame:
+    """The league table after every matchday, with the places each team gained since the one before.
+
+    Matches are first summed per team and matchday; a team then has a row for
+    each matchday of its season from its first match on, played or not.
+    """
+    league = ["competition", "season"]
+    scored = finished(stg_matches).where("home_score is not null and away_score is not null and match_day is not null")
+    sides = team_matches(scored, keep=league).where("team is not null")
+    per_day = sides.groupBy(*SEASON_KEY, "match_day").agg(
+        F.count("*").alias("played"),
+        F.sum("goals_scored").cast("bigint").alias("goals_for"),
+        F.sum("goals_conceded").cast("bigint").alias("goals_against"),
+        F.sum("points_earned").cast("bigint").alias("points"),
+    )
+    sums = ("played", "goals_for", "goals_against", "points")
+    days = scored.groupBy(*league).agg(F.collect_set("match_day").alias("days"))
+    days = days.withColumnsRenamed({"competition": "_competition", "season": "_season"})
+    same_league = F.col("competition").eqNullSafe(F.col("_competition")) & F.col("season").eqNullSafe(F.col("_season"))
+    teams = per_day.groupBy(*SEASON_KEY).agg(F.min("match_day").alias("first")).join(days, same_league)
+    idle = teams.select(*SEASON_KEY, "first", F.explode("days").alias("match_day")).where("match_day >= first")
+    grid = per_day.unionByName(idle.select(*SEASON_KEY, "match_day", *[F.lit(0).cast("bigint").alias(c) for c in sums]))
+    by_team = Window.partitionBy(*SEASON_KEY).orderBy("match_day")
+    table = (
+        grid.groupBy(*SEASON_KEY, "match_day")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+        .withColumns({c: F.sum(c).over(by_team) for c in sums})
+        .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    )
+    ranked = rank_desc(table, ("points", "goal_difference"), (*league, "match_day"))
+    return ranked.select(
+        *league,
+        F.col("match_day").alias("matchday"),
+        "team",
+        "played",
+        "goals_for",
+        "goals_against",
+        "goal_difference",
+        "points",
+        "league_position",
+        (F.lag("league_position").over(by_team) - F.col("league_position")).alias("places_gained"),
+    )
+
+
 COMPARED = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "points")
 
 
@@ -122,3 +166,31 @@ WHERE (r.team IS NULL AND s.played > 0)
        OR s.lost <> r.lost OR s.goals_for <> r.goals_for OR s.goals_against <> r.goals_against
        OR s.points <> r.points))
 """
+
+TABLES_BY_MATCHDAY_SQL = f"""
+WITH m AS ({STG_MATCHES_SQL}),
+fin AS (SELECT * FROM m WHERE status = 'FINISHED' AND home_score IS NOT NULL
+        AND away_score IS NOT NULL AND match_day IS NOT NULL),
+days AS (SELECT DISTINCT competition, season, match_day FROM fin),
+sides AS (
+    SELECT competition, season, match_day, home_team AS team, home_score AS gf, away_score AS ga FROM fin
+    UNION ALL
+    SELECT competition, season, match_day, away_team AS team, away_score AS gf, home_score AS ga FROM fin
+),
+t AS (
+    SELECT days.competition, days.season, days.match_day AS matchday, team, count(*) AS played,
+           CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+           CAST(sum(gf - ga) AS BIGINT) AS goal_difference,
+           CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS points
+    FROM days JOIN sides ON days.competition IS NOT DISTINCT FROM sides.competition
+         AND days.season IS NOT DISTINCT FROM sides.season AND sides.match_day <= days.match_day
+    WHERE team IS NOT NULL GROUP BY ALL
+),
+r AS (
+    SELECT *, rank() OVER (PARTITION BY competition, season, matchday
+                           ORDER BY points DESC, goal_difference DESC) AS league_position FROM t
+)
+SELECT *, lag(league_position) OVER (PARTITION BY competition, season, team ORDER BY matchday)
+          - league_position AS places_gained
+FROM r
+"""

@@ -9,11 +9,13 @@ read back; the input folder is never written.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.operators import flatten as fl
-from touchline.operators import form, merge, quality, results, staging, standings
+from touchline.operators import form, merge, quality, results, scorers, staging, standings, team_names
 from touchline.plans import ingest
 from touchline.plans.refresh import refresh
 from touchline.sources import landing
@@ -64,21 +66,23 @@ def models(spark: SparkSession, tables_dir: str, by_competition: bool = False) -
 
 # --- the scheduled run and loads ------------------------------------------------
 
-def daily_refresh(spark: SparkSession, tables_dir: str, fail_on_violation: bool = False) -> DataFrame:
+def _refresh_report(spark: SparkSession, tables_dir: str, by_competition: bool) -> DataFrame:
+    """The report that a scheduled run wrote before it ended, by success or by failed checks."""
+    warehouse = _seeded_warehouse(spark, tables_dir, "refresh")
+    with suppress(quality.QualityCheckFailed):
+        refresh(spark, read_feed(spark, tables_dir), warehouse, by_competition=by_competition)
+    return spark.read.parquet(warehouse.path("quality_report"))
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all landed feeds into a warehouse seeded with the stored raw tables,
-    publish staging views and marts, and return the 23-check report."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "daily-refresh")
-    return refresh(spark, read_feed(spark, tables_dir), warehouse, fail_on_violation=fail_on_violation).report
+    publish staging views and marts, and return the 23-check report that the run wrote."""
+    return _refresh_report(spark, tables_dir, by_competition=False)
 
 
-def refresh_by_competition(spark: SparkSession, tables_dir: str, fail_on_violation: bool = False) -> DataFrame:
+def refresh_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As daily_refresh, with both marts built per competition."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "refresh-by-competition")
-    result = refresh(
-        spark, read_feed(spark, tables_dir), warehouse,
-        by_competition=True, fail_on_violation=fail_on_violation,
-    )
-    return result.report
+    return _refresh_report(spark, tables_dir, by_competition=True)
 
 
 def ingest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,11 +258,11 @@ def league_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standings.mart_standings(_stg_standings(spark, tables_dir))
+    return Warehouse.new(spark, "marts").replace("mart_standings", standings.mart_standings(_stg_standings(spark, tables_dir)))
 
 
 def mart_standings_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standings.mart_standings_by_competition(_stg_standings(spark, tables_dir))
+    return Warehouse.new(spark, "marts").replace("mart_standings_by_competition", standings.mart_standings_by_competition(_stg_standings(spark, tables_dir)))
 
 
 def _team_matches(spark, d):
@@ -294,17 +298,31 @@ def form_string(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return form.mart_team_form(_stg_matches(spark, tables_dir))
+    return Warehouse.new(spark, "marts").replace("mart_team_form", form.mart_team_form(_stg_matches(spark, tables_dir)))
 
 
 def mart_team_form_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return form.mart_team_form_by_competition(_stg_matches(spark, tables_dir))
+    return Warehouse.new(spark, "marts").replace("mart_team_form_by_competition", form.mart_team_form_by_competition(_stg_matches(spark, tables_dir)))
 
 
 def league_tables_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.league_tables_from_results(_stg_matches(spark, tables_dir))
 
 
+def tables_by_matchday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.tables_by_matchday(_stg_matches(spark, tables_dir))
+
+
+def mart_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-scorer mart, written in full and read back."""
+    mart = scorers.mart_top_scorers(_stg_scorers(spark, tables_dir), _stg_standings(spark, tables_dir))
+    return Warehouse.new(spark, "top-scorers").replace("mart_top_scorers", mart)
+
+
+def team_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_names.team_name_map(*[read_raw(spark, tables_dir, table) for table in schemas.RAW_TABLES])
+
+
 def standings_vs_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.standings_vs_results(_stg_standings(spark, tables_dir), _stg_matches(spark, tables_dir))
 
