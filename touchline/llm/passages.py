@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +30,9 @@ SHORTEST_RUN = 20
 RECALL = 0.98
 ROWS = 2
 WORDS_AT_ONCE = 1 << 18
+# Paragraphs of one band that one task compares with the others of that band.
+BAND_PART = 1024
+ROUNDING = 1e-9
 LINE_END = b"\0 "  # marks the last word of a line
 
 PARAGRAPHS = "doc_id bigint, number int, start int, end int, paragraph bigint, bands array<int>"
@@ -133,30 +136,56 @@ def find_shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "paragraph bigint, shingles array<int>")
 
 
+def _similar(s: str, t: str) -> Column:
+    """Whether two arrays of distinct shingles have a Jaccard similarity of SIMILARITY; sizes are compared first."""
+    sizes, common = (F.size(s), F.size(t)), F.size(F.array_intersect(s, t))
+    may_be = F.least(*sizes) >= SIMILARITY * F.greatest(*sizes) - ROUNDING
+    return may_be & (common * (1 + SIMILARITY) >= SIMILARITY * (sizes[0] + sizes[1]) - ROUNDING)
+
+
 def similar_paragraphs(docs: DataFrame, single: DataFrame) -> DataFrame:
-    """(a, b): unlike paragraphs that share a band and whose shingles have a Jaccard similarity of SIMILARITY.
+    """(a, b): links between unlike paragraphs that share a band and have a Jaccard similarity of SIMILARITY.
 
-    single has each paragraph once. Most bands belong to one paragraph only, so
-    those with a neighbour in the same band are found first, in one sorted pass.
+    single has each paragraph once. The links join the same paragraphs into
+    clusters as all similar pairs would: each paragraph is first compared with
+    two leaders of its band, and then with those neighbours that the leaders did
+    not put into the same cluster. Shingles travel with the paragraphs of a
+    band, so that pairs are compared where they meet and only links are kept.
     """
-    banded = single.select("paragraph", F.posexplode("bands").alias("at", "band"))
-    order = Window.partitionBy("at", "band").orderBy("paragraph")
+    band = ["at", "band"]
+    banded = single.select("paragraph", F.posexplode("bands").alias(*band))
+    order = Window.partitionBy(*band).orderBy("paragraph")
     beside = banded.withColumns({"before": F.lag("paragraph").over(order), "after": F.lead("paragraph").over(order)})
-    met = checkpointed(beside.where("before is not null or after is not null").select("at", "band", "paragraph"))
-    pairs = checkpointed(
-        met.withColumnRenamed("paragraph", "a")
-        .join(met.withColumnRenamed("paragraph", "b"), ["at", "band"])
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
+    met = checkpointed(beside.where("before is not null or after is not null").select(*band, "paragraph"))
+    wanted = met.select("paragraph").distinct()
+    shingles = find_shingles(docs).join(wanted, "paragraph").groupBy("paragraph").agg(F.min("shingles").alias("s"))
+    members = checkpointed(met.join(shingles, "paragraph"))
+
+    member = F.struct("paragraph", "s")
+    leaders = members.groupBy(*band).agg(F.array(F.min(member), F.max(member)).alias("leaders"))
+    leaders = leaders.select(*band, F.inline("leaders").alias("b", "t"))
+    led = members.join(leaders, band).where("paragraph <> b").where(_similar("s", "t"))
+    led = checkpointed(led.select(F.col("paragraph").alias("a"), "b").distinct())
+
+    clusters = connected_components(led).withColumnRenamed("node", "paragraph")
+    placed = members.join(clusters, "paragraph", "left").withColumn("cluster", F.coalesce("component", "paragraph"))
+    parts = F.ceil(F.count("*") / BAND_PART).cast("int").alias("parts")
+    mixed = placed.groupBy(*band).agg(parts, F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
+    placed = placed.join(mixed.select(*band, "parts"), band)
+    others = placed.select(
+        *band,
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.col("paragraph").alias("b"),
+        F.col("s").alias("t"),
+        F.col("cluster").alias("other"),
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
-    shingles = checkpointed(find_shingles(docs).join(wanted, "paragraph").groupBy("paragraph").agg(F.min("shingles").alias("s")))
-    sides = pairs.join(shingles.withColumnRenamed("paragraph", "a"), "a").join(
-        shingles.withColumnsRenamed({"paragraph": "b", "s": "t"}), "b"
+    across = (
+        placed.withColumn("part", F.expr("pmod(hash(paragraph), parts)"))
+        .join(others, [*band, "part"])
+        .where("paragraph < b and cluster <> other")
+        .where(_similar("s", "t"))
     )
-    common = F.size(F.array_intersect("s", "t"))
-    return sides.where(common >= SIMILARITY * (F.size("s") + F.size("t") - common)).select("a", "b")
+    return led.unionByName(across.select(F.col("paragraph").alias("a"), "b"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
