@@ -180,6 +180,14 @@ def test_repeated_passage_is_named_with_its_keeper(spark):
     assert got == {1: [], 2: [[1]], 3: []}
 
 
+def test_short_copies_are_repeats(spark):
+    short = "Seven crates of pears were sold."
+    texts = [(1, short), (2, short), (3, "Sold out"), (4, "sold\n\nout"), (5, "Sold"), (6, ""), (7, "Sold out early")]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    got = {row.doc_id: [(run.start, run.end, run.kept_in) for run in row.repeats] for row in found.collect()}
+    assert got == {1: [], 2: [(0, 6, [1])], 3: [], 4: [(0, 2, [3])], 5: [], 6: [], 7: []}
+
+
 def test_toxicity_is_learned_from_few_words(spark):
     filler = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
     rows = [(i, " ".join([*filler[i % 250 : i % 250 + 20], *(["rotten"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]

@@ -24,8 +24,6 @@ from touchline.llm.shared import checkpointed, connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 LONG_SENTENCE = 8
-# Removed paragraphs in a row with fewer words than this, such as licence lines, stay.
-SHORTEST_RUN = 20
 # Least share of pairs at SIMILARITY that banding must find.
 RECALL = 0.98
 ROWS = 2
@@ -33,7 +31,7 @@ WORDS_AT_ONCE = 1 << 18
 # Paragraphs of one band that one task compares with the others of that band.
 BAND_PART = 1024
 ROUNDING = 1e-9
-LINE_END = b"\0 "  # marks the last word of a line
+PADDING = [b"\0"] * (SHINGLE - 1)  # follows each text, so that a text of one word has a shingle too
 
 PARAGRAPHS = "doc_id bigint, number int, start int, end int, paragraph bigint, bands array<int>"
 
@@ -50,30 +48,40 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
 
 def _cut(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     """Shingle hashes of all texts in a row, and of each paragraph the text, first and end word and where that text begins."""
-    split = [(text or "").lower().encode().replace(b"\n", LINE_END).split() for text in texts]
-    ends = np.cumsum([len(words) for words in split])
-    words = [word for part in split for word in part]
+    lines = [[line.split() for line in (text or "").lower().encode().split(b"\n")] for text in texts]
+    words, line_ends, sizes = [], [], []
+    for text in lines:
+        begin = len(words)
+        for line in text:
+            words += line
+            line_ends.append(len(words))
+        sizes.append(len(words) - begin)
+        words += PADDING
+    ends = np.cumsum(np.array(sizes, np.int64) + len(PADDING)) - len(PADDING)
+    begins = ends - sizes
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     last = np.fromiter((word[-1] for word in words), np.uint8, len(words))
-    close = np.isin(last, np.frombuffer(b".!?\0", np.uint8))
-    close[ends[ends > 0] - 1] = True
+    close = np.isin(last, np.frombuffer(b".!?", np.uint8))
+    edges = np.concatenate([ends, ends + len(PADDING)])
+    close[np.concatenate([line_ends, edges]).astype(np.int64) - 1] = True
     sentences = np.flatnonzero(close) + 1
     long = np.diff(sentences, prepend=0) >= LONG_SENTENCE
-    long |= np.isin(sentences, ends)
+    long |= np.isin(sentences, edges)
     stops = sentences[long]
     starts = np.concatenate([[0], stops[:-1]])[: len(stops)]
-    enough = stops - starts >= SHINGLE
-    starts, stops = starts[enough], stops[enough]
-    text = np.searchsorted(ends, starts, side="right")
+    text = np.searchsorted(begins, starts, side="right") - 1
+    # The words left over at the end of a text are a paragraph if they fill a shingle or are all it has.
+    enough = (stops <= ends[text]) & ((stops - starts >= SHINGLE) | (stops - starts == np.array(sizes)[text]))
+    text, starts, stops = text[enough], starts[enough], stops[enough]
     shingles = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
     for i in range(SHINGLE):
         shingles = _mixed(shingles * np.uint64(31) + hashes[i : i + len(shingles)], i)
-    return shingles, text, starts, stops, np.concatenate([[0], ends])[text]
+    return shingles, text, starts, stops, begins[text]
 
 
 def _over(reduce: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """reduce over the shingles of each paragraph."""
-    edges = np.column_stack([starts, stops - SHINGLE + 1]).ravel()
+    edges = np.column_stack([starts, np.maximum(stops - SHINGLE, starts) + 1]).ravel()
     return reduce.reduceat(np.append(values, values[:1]), edges)[::2]
 
 
@@ -128,7 +136,7 @@ def find_shingles(docs: DataFrame) -> DataFrame:
                 named = _over(np.add, _mixed(shingles, 99), starts, stops).view(np.int64)
                 named, first = np.unique(named, return_index=True)
                 short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                parts = [np.unique(short[a : b - SHINGLE + 1]) for a, b in zip(starts[first], stops[first])]
+                parts = [np.unique(short[a : max(b - SHINGLE, a) + 1]) for a, b in zip(starts[first], stops[first])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(named), pa.array(parts, pa.list_(pa.int32()))], names=["paragraph", "shingles"]
                 )
@@ -194,7 +202,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeats lists the runs of paragraphs that an earlier document, or the same
     one further up, has too: their first and end word, and the ids of the
     documents that keep them. n_words is the number of words in them. Null and
-    short texts have none; rows that repeat an id share their results.
+    empty texts have none; rows that repeat an id share their results.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     paragraphs = find_paragraphs(texts.where("doc_id is not null and text is not null"))
@@ -212,7 +220,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         removed.withColumn("run", in_row)
         .groupBy("doc_id", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sort_array(F.collect_set("kept.doc_id")).alias("kept_in"))
-        .where(F.col("end") - F.col("start") >= SHORTEST_RUN)
         .groupBy("doc_id")
         .agg(F.sum(F.col("end") - F.col("start")).alias("n"), F.sort_array(F.collect_list(F.struct("start", "end", "kept_in"))).alias("repeats"))
     )
