@@ -188,6 +188,16 @@ def test_short_copies_are_repeats(spark):
     assert got == {1: [], 2: [(0, 6, [1])], 3: [], 4: [(0, 2, [3])], 5: [], 6: [], 7: []}
 
 
+def test_passage_within_unpunctuated_words_is_a_repeat(spark):
+    shared = " ".join(f"s{i}" for i in range(50))
+    texts = [(i, " ".join([*(f"a{i}x{j}" for j in range(30 * i)), shared, *(f"b{i}x{j}" for j in range(40))])) for i in range(1, 9)]
+    texts += [(20, "so " * 90), (21, "and then " + "so " * 70), (22, " ".join(f"c{i}" for i in range(200)))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    got = {row.doc_id: row for row in found.collect()}
+    assert all(got[i].repeats[0].kept_in == [1] and 25 <= got[i].n_words <= 50 for i in range(2, 9))
+    assert got[1].n_repeats == got[22].n_repeats == 0 and got[21].repeats[0].kept_in == [20]
+
+
 def test_toxicity_is_learned_from_few_words(spark):
     filler = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
     rows = [(i, " ".join([*filler[i % 250 : i % 250 + 20], *(["rotten"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]

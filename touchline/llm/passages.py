@@ -6,6 +6,12 @@ one. The cut depends on nothing but the words around it, hence a passage falls
 into the same paragraphs wherever it is pasted. Paragraphs that share a band of
 MinHash values are verified by the exact Jaccard similarity of their word
 shingles, and links form clusters. The first paragraph of a cluster stays.
+
+A passage can also stand within a longer paragraph, after other words without a
+sentence end. So each text has stretches too: STRETCH words from wherever a
+shingle has the least hash of STRETCH shingles in a row. Where they begin depends
+on the words alone, and 2 * STRETCH words that two texts share hold one that both
+have. Only equal stretches are repeats.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from touchline.llm.shared import checkpointed, connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 LONG_SENTENCE = 8
+STRETCH = 25
 # Least share of pairs at SIMILARITY that banding must find.
 RECALL = 0.98
 ROWS = 2
@@ -33,7 +40,7 @@ BAND_PART = 1024
 ROUNDING = 1e-9
 PADDING = [b"\0"] * (SHINGLE - 1)  # follows each text, so that a text of one word has a shingle too
 
-PARAGRAPHS = "doc_id bigint, number int, start int, end int, paragraph bigint, bands array<int>"
+PARAGRAPHS = "doc_id bigint, start int, end int, paragraph bigint, bands array<int>"
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -47,7 +54,7 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
 
 
 def _cut(texts: list[str | None]) -> tuple[np.ndarray, ...]:
-    """Shingle hashes of all texts in a row, and of each paragraph the text, first and end word and where that text begins."""
+    """Shingle hashes of all texts in a row, where each text begins and ends, and each paragraph's text, first and end word."""
     lines = [[line.split() for line in (text or "").lower().encode().split(b"\n")] for text in texts]
     words, line_ends, sizes = [], [], []
     for text in lines:
@@ -76,7 +83,28 @@ def _cut(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     shingles = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
     for i in range(SHINGLE):
         shingles = _mixed(shingles * np.uint64(31) + hashes[i : i + len(shingles)], i)
-    return shingles, text, starts, stops, begins[text]
+    return shingles, begins, ends, text, starts, stops
+
+
+def _stretches(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of each stretch; of equal ones that overlap, as in a repeated word, those side by side."""
+    if len(shingles) < STRETCH:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    left = np.repeat(ends, ends - begins + len(PADDING)) - np.arange(len(shingles) + len(PADDING))
+    windows = np.flatnonzero(left[: len(shingles) - STRETCH + 1] >= STRETCH + SHINGLE - 1)
+    least = np.lib.stride_tricks.sliding_window_view((shingles >> np.uint64(32)).astype(np.uint32), STRETCH)
+    starts = np.unique(windows + least[windows].argmin(axis=1))
+    starts = starts[left[starts] >= STRETCH]
+    text = np.searchsorted(begins, starts, side="right") - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles, 99))])
+    hashes = sums[starts + STRETCH - SHINGLE + 1] - sums[starts]
+    order = np.lexsort([starts, hashes, text])
+    text, starts, hashes = text[order], starts[order], hashes[order]
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]) | (np.diff(starts) >= STRETCH)
+    place = (starts - starts[fresh][np.cumsum(fresh) - 1]) // STRETCH
+    fresh[1:] |= np.diff(place) != 0
+    return text[fresh], starts[fresh], hashes[fresh]
 
 
 def _over(reduce: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -97,12 +125,12 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list
 
 
 def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """PARAGRAPHS of docs (doc_id, text): word span, a hash of all shingles, and the MinHash bands."""
+    """PARAGRAPHS of docs (doc_id, text): word span, a hash of all shingles, and the MinHash bands; stretches have no bands."""
     bands = bands_for(SIMILARITY, ROWS, RECALL)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _batches(batches):
-            shingles, text, starts, stops, begins = _cut(texts)
+            shingles, begins, ends, text, starts, stops = _cut(texts)
             if not len(text):
                 continue
             paragraph = _over(np.add, _mixed(shingles, 99), starts, stops)
@@ -111,14 +139,17 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
             for i, values in enumerate(least):
                 keys[:, i // ROWS] = _mixed(keys[:, i // ROWS] ^ values, i // ROWS)
             keys = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            within, first, stretch = _stretches(shingles, begins, ends)
+            sizes = np.repeat([0, bands, 0], [1, len(text), len(within)])
+            text, starts = np.concatenate([text, within]), np.concatenate([starts, first])
+            stops = np.concatenate([stops, first + STRETCH])
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.take(pa.array(text)),
-                    pa.array(np.arange(len(text)) - np.searchsorted(text, text), pa.int32()),
-                    pa.array(starts - begins, pa.int32()),
-                    pa.array(stops - begins, pa.int32()),
-                    pa.array(paragraph.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * bands, keys.ravel()),
+                    pa.array(starts - begins[text], pa.int32()),
+                    pa.array(stops - begins[text], pa.int32()),
+                    pa.array(np.concatenate([paragraph, stretch]).view(np.int64)),
+                    pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), keys.ravel()),
                 ],
                 names=[column.split()[0] for column in PARAGRAPHS.split(", ")],
             )
@@ -127,11 +158,11 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def find_shingles(docs: DataFrame) -> DataFrame:
-    """(paragraph, distinct shingles) of all paragraphs of docs, as find_paragraphs names them."""
+    """(paragraph, distinct shingles) of all paragraphs of docs but stretches, as find_paragraphs names them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _batches(batches):
-            shingles, text, starts, stops, _ = _cut(texts)
+            shingles, _, _, text, starts, stops = _cut(texts)
             if len(text):
                 named = _over(np.add, _mixed(shingles, 99), starts, stops).view(np.int64)
                 named, first = np.unique(named, return_index=True)
@@ -199,25 +230,26 @@ def similar_paragraphs(docs: DataFrame, single: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, n_repeats, n_words, repeats) for every row of docs.
 
-    repeats lists the runs of paragraphs that an earlier document, or the same
+    repeats lists the runs of paragraphs and stretches that an earlier document, or the same
     one further up, has too: their first and end word, and the ids of the
     documents that keep them. n_words is the number of words in them. Null and
     empty texts have none; rows that repeat an id share their results.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     paragraphs = find_paragraphs(texts.where("doc_id is not null and text is not null"))
-    place = F.struct("doc_id", "number")
-    single = checkpointed(
-        paragraphs.groupBy("paragraph").agg(F.min("bands").alias("bands"), F.count("*").alias("n"), F.min(place).alias("first"))
-    )
+    place = F.struct("doc_id", "start")
+    single = paragraphs.groupBy("paragraph").agg(F.max("bands").alias("bands"), F.count("*").alias("n"), F.min(place).alias("first"))
+    single = checkpointed(single.where("n > 1 or size(bands) > 0"))
     nodes = connected_components(similar_paragraphs(texts, single))
     several = single.join(nodes.withColumnRenamed("node", "paragraph"), "paragraph", "left").where("n > 1 or component is not null")
     several = checkpointed(several.select("paragraph", "first", F.coalesce("component", "paragraph").alias("cluster")))
     kept = several.groupBy("cluster").agg(F.min("first").alias("kept"))
     removed = paragraphs.drop("bands").join(several.join(kept, "cluster").select("paragraph", "kept"), "paragraph").where(place != F.col("kept"))
-    in_row = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    parted = removed.withColumn("parted", F.when(F.col("start") <= reached, 0).otherwise(1))
     runs = (
-        removed.withColumn("run", in_row)
+        parted.withColumn("run", F.sum("parted").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sort_array(F.collect_set("kept.doc_id")).alias("kept_in"))
         .groupBy("doc_id")
