@@ -24,7 +24,9 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 # Elements whose content is never text of the page.
-UNSEEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "svg", "select", "textarea"}
+UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "object", "svg", "select", "textarea"}
+# Elements whose content is plain characters up to their closing tag, whatever it looks like.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in ("script", "style", "title", "textarea", "iframe")}
 # Elements that stand within a line of text; all others begin and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -110,12 +112,15 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
         pieces.clear()
         link_words = 0
 
-    for found in MARKUP.finditer(page):
+    while found := MARKUP.search(page, at):
         if not unseen and found.start() > at:
             pieces.append(page[at : found.start()])
             link_words += len(pieces[-1].split()) if in_link else 0
         at = found.end()
         ends, name = found[1], (found[2] or "").lower()
+        if name in RAW and not ends and not (unseen == "svg" and found[3].endswith("/")):
+            closing = RAW[name].search(page, at)
+            at = closing.start() if closing else len(page)
         if unseen or name in UNSEEN:
             unseen = "" if ends and name == unseen else unseen or ("" if ends else name)
             continue
@@ -130,7 +135,7 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
             continue
         if not ends:
             names = " ".join(x for groups in NAMED.findall(found[3]) for x in groups).lower()
-            named = name not in ARTICLE | {"html", "body"} and bool(ASIDE_NAMES.search(names))
+            named = name not in ARTICLE | {"html", "head", "body"} and bool(ASIDE_NAMES.search(names))
             kind = (name, name in ARTICLE, name in ASIDE or named)
             open_elements.append(kind)
             article, aside = article + kind[1], aside + kind[2]
