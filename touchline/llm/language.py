@@ -168,12 +168,13 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "do
 
 
 def keep_identified(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """docs without those whose language cannot be told."""
+    """docs without those whose language cannot be told; if no language was learned, all texts with a letter stay."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, _ = predict_batch(batch.column("text"), LanguageFilter(*shared.value))
-            yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+            texts, learned = batch.column("text"), LanguageFilter(*shared.value)
+            known = [language != UNKNOWN for language in predict_batch(texts, learned)[0]] if learned.languages else _has_letter(texts)
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
