@@ -332,7 +332,14 @@ def _match_buckets(length: int, slices: int) -> Callable:
     return run
 
 
-def _merge_spans(length: int, schema: pa.Schema) -> Callable:
+def _whole_characters(gone: np.ndarray, text: bytes) -> np.ndarray:
+    """gone, with all bytes of each UTF-8 character that loses one."""
+    begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    begins[:1] = True
+    return np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+
+
+def _merge_spans(length: int, schema: pa.Schema, characters: bool) -> Callable:
     """Last step, in slices: the documents with their merged spans and what is left of their text."""
 
     def run(docs: pa.Table, spans: pa.Table) -> pa.Table:
@@ -346,6 +353,7 @@ def _merge_spans(length: int, schema: pa.Schema) -> Callable:
                 np.add.at(steps, by_key[key][:, 0], 1)
                 np.add.at(steps, by_key[key][:, 1], -1)
                 gone = np.cumsum(steps)[:-1] > 0
+                gone = _whole_characters(gone, text) if characters else gone
                 runs, text = _runs(gone), np.frombuffer(text, np.uint8)[~gone].tobytes()
             removed.append([{"start": start, "end": end} for start, end in runs.tolist()])
             kept.append(text)
@@ -357,14 +365,17 @@ def _merge_spans(length: int, schema: pa.Schema) -> Callable:
     return run
 
 
-def with_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", characters: bool = False
+) -> DataFrame:
     """docs without text_col, with _removed (byte spans) and _kept (the other bytes).
 
     A byte is removed if a string of length bytes that covers it starts in a
     document with a smaller id too; matches never cross documents, and what is
     removed elsewhere still counts. A null text is empty. Documents with equal
     ids never remove anything from each other; a document without an id comes
-    after all that have one.
+    after all that have one. With characters, spans are widened to whole
+    characters, so that _kept is valid text.
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -382,7 +393,7 @@ def with_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     by_slice = dealt.groupBy("_slice")
     contexts = by_slice.cogroup(repeated.groupBy("slice")).applyInArrow(_share_contexts(length, slices), CONTEXTS)
     spans = contexts.groupBy("bucket").applyInArrow(_match_buckets(length, slices), SPANS)
-    merge = _merge_spans(length, to_arrow_schema(result.schema))
+    merge = _merge_spans(length, to_arrow_schema(result.schema), characters)
     return by_slice.cogroup(spans.groupBy("slice")).applyInArrow(merge, result.schema)
 
 
@@ -391,8 +402,6 @@ def drop_repeats(docs: DataFrame, length: int = 50, text_col: str = "text") -> D
 
     A character that loses one of its bytes goes as a whole.
     """
-    found = with_repeats(docs, length, text_col=text_col)
+    found = with_repeats(docs, length, text_col=text_col, characters=True)
     left = found.where((F.size("_removed") == 0) | (F.length("_kept") > 0))
-    text = F.col("_kept").cast("string")
-    mended = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
-    return left.withColumn(text_col, F.when(F.size("_removed") > 0, mended).otherwise(text)).select(docs.columns)
+    return left.withColumn(text_col, F.col("_kept").cast("string")).select(docs.columns)
