@@ -41,6 +41,8 @@ ASIDE_NAMES = re.compile(
     r"notice|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)\b"
 )
+# Words outside links that may stand before an element that wraps the whole article.
+LEAD = 40
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "aside")
 
@@ -67,22 +69,56 @@ LABELLED_PAGES = [
     ],
     [
         ("<div class='cookie-notice banner'>We use cookies to make this site work as well as it can.</div>", 0),
-        ("<div><h1>How to mend a kettle</h1></div>", 1),
+        ("<div class='content has-sidebar'><div><h1>How to mend a kettle</h1></div>", 1),
         ("<div>Take the lid off first and let the kettle dry for a day, or the new seal will not hold.</div>", 1),
         ("<div>Then press the seal into the groove with both thumbs and wait until the glue has set firmly.</div>", 1),
         ("<ul><li><a href=/x>More repairs</a></li><li><a href=/y>Tools</a></li></ul>", 0),
-        ("<form>Search this site for other guides <button>Go</button></form>", 0),
+        ("<form>Search this site for other guides <button>Go</button></form></div>", 0),
     ],
     [
-        ("<table><tr><td><a href=/1>Start</a></td><td><a href=/2>Archive</a></td></tr></table>", 0),
+        ("<div id=page class='sticky-header'><table><tr><td><a href=/1>Start</a></td><td><a href=/2>Archive</a></td></tr></table>", 0),
         ("<p>The museum opens its new wing in spring with forty paintings that were kept in a cellar for decades.</p>", 1),
         ("<p>Entry is free on the first day, and guides will answer questions in five languages all morning.</p>", 1),
         ("<div class=sidebar>Opening hours are nine to five on all days but Monday.</div>", 0),
-        ("<p><a href=/next>Next story</a></p>", 0),
+        ("<p><a href=/next>Next story</a></p></div>", 0),
     ],
 ]
 
 
+class Part(NamedTuple):
+    """An article, or an element named as an aside, with its first and end block."""
+
+    article: bool
+    start: int
+    end: int
+    depth: int
+
+
+def _named_asides(parts: list[Part], counts: list[tuple]) -> np.ndarray:
+    """Which blocks stand in an element whose name tells an aside.
+
+    A name such as has-sidebar can also describe what wraps the article. Such an
+    element holds the page's longest article or, without one, most of its words,
+    and little text comes before it; comments come after the article.
+    """
+    marked = np.zeros(len(counts), bool)
+    if all(part.article for part in parts):
+        return marked
+    rows = np.array(counts, float).reshape(-1, 4)
+    words = np.concatenate([[0], np.cumsum(rows[:, 0])])
+    size = lambda part: words[part.end] - words[part.start]
+    core = max((part for part in parts if part.article), key=size, default=None)
+    prose = rows[:, 0] * (1 - rows[:, 1]) * (rows[:, 3] == 0)
+    for part in sorted((part for part in parts if not part.article), key=lambda part: (part.start, part.depth)):
+        if core:
+            wraps = part.depth < core.depth and part.start <= core.start and core.end <= part.end
+        else:
+            wraps = 2 * size(part) > words[-1]
+        if not wraps or prose[: part.start][~marked[: part.start]].sum() > LEAD:
+            marked[part.start : part.end] = True
+    return marked
+
+
 class Node(NamedTuple):
     """A split (values up to limit go to low) or, without children, the share of article blocks."""
 
@@ -100,9 +136,18 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     space. Blocks without text are left out.
     """
     page, texts, counts = page or "", [], []
-    open_elements: list[tuple[str, int, int]] = []
+    open_elements: list[tuple[str, bool, bool, bool, int]] = []
+    parts: list[Part] = []
     pieces, link_words, in_link, unseen, at, article, aside = [], 0, 0, "", 0, 0, 0
 
+    def leave() -> str:
+        nonlocal article, aside
+        name, is_article, is_aside, named, start = open_elements.pop()
+        article, aside = article - is_article, aside - is_aside
+        if is_article or named:
+            parts.append(Part(is_article, start, len(texts), len(open_elements)))
+        return name
+
     def close() -> None:
         nonlocal link_words
         words = html.unescape("".join(pieces)).split()
@@ -136,21 +181,21 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
         if not ends:
             names = " ".join(x for groups in NAMED.findall(found[3]) for x in groups).lower()
             named = name not in ARTICLE | {"html", "head", "body"} and bool(ASIDE_NAMES.search(names))
-            kind = (name, name in ARTICLE, name in ASIDE or named)
+            kind = (name, name in ARTICLE, name in ASIDE, named, len(texts))
             open_elements.append(kind)
             article, aside = article + kind[1], aside + kind[2]
             continue
         in_link = 0  # a link that nobody closed ends with the element around it
         if any(name == kind[0] for kind in open_elements):
-            while True:
-                kind = open_elements.pop()
-                article, aside = article - kind[1], aside - kind[2]
-                if kind[0] == name:
-                    break
+            while leave() != name:
+                pass
     if not unseen:
         pieces.append(page[at:])
     close()
+    while open_elements:
+        leave()
     own = np.array(counts, float).reshape(-1, 4)
+    own[:, 3] = np.maximum(own[:, 3], _named_asides(parts, counts))
     padded = np.vstack([np.zeros((1, 2)), own[:, :2], np.zeros((1, 2))])
     return texts, np.hstack([own[:, :2], padded[:-2], padded[2:], own[:, 2:]])
 
