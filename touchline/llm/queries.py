@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    centroids,
     decontamination,
     html_text,
     language,
     lattice,
+    open_windows,
     packing,
     passages,
+    resampling,
     sharding,
     simhash,
     suffix_index,
@@ -111,3 +114,37 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of each document that an earlier document has too."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with the inertia of the clustering."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3, seed="1")
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for resembling the benchmark, and a draw of a tenth of them."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resampling.resample(docs, target, percent=10, least_words=20, longest=1, buckets=10_000, seed="2024")
+
+
+def window_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    placed = open_windows.pack_in_windows(_table(spark, tables_dir, "documents"), tokenizer, capacity=2048, end_id=1)
+    return placed.select(
+        "doc_id",
+        "start",
+        F.floor(F.octet_length("ids") / open_windows.TOKEN_BYTES).alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
