@@ -11,6 +11,7 @@ so that no sequence needs padding.
 from __future__ import annotations
 
 import itertools
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,6 +28,10 @@ from touchline.llm.shared import checkpointed
 TOKEN_BYTES = 4
 # Words whose tokens a task remembers at a time.
 WORDS_KEPT = 1 << 19
+# Latin letters and the signs among them.
+BEYOND_ASCII = range(0xC0, 0x250)
+# All printable ASCII but capitals and apostrophes, which may start a run of their own.
+PLAIN_SAMPLE = "abcdefghijklm-nopqrstuvwxyz 2024 v1.2!? 56789 (a) x=3; \"#$%&a*+,/ a:<>@ [\\]^_` {|}~"
 # Tasks whose last windows one merging task takes.
 MERGED_TASKS = 256
 # Sequences whose rows travel together.
@@ -66,21 +71,53 @@ class Piece(NamedTuple):
 
 
 class WordTokens(dict):
-    """Packed tokens of each word, for a tokenizer that never joins text across white space."""
+    """Packed tokens of each word, for a tokenizer that lower-cases and never joins text across white space.
+
+    A plain word, of Latin letters, digits and printable signs, is looked up by its
+    runs of letters, its digits and its other runs, if the tokenizer takes these
+    apart, as a sample tells. Many words share such runs.
+    """
 
     def __init__(self, tokenizer_path: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.runs: dict[str, bytes] = {}
+        # What the model sees for each letter beyond ASCII, if letters around it stay in its run.
+        shown = {code: self.split(f"a{chr(code)}a") for code in BEYOND_ASCII}
+        self.letters = {code: runs[0][1:-1] for code, runs in shown.items() if len(runs) == 1}
+        letters = "a-z" + "".join(map(chr, self.letters))
+        self.run_pattern = re.compile(f"[{letters}]+|[0-9]|[^{letters}0-9]+")
+        self.plain = re.compile(f"[!-&(-@\\[-~{letters}]+")
+        if self.split(PLAIN_SAMPLE) != [run for word in PLAIN_SAMPLE.split() for run in self.run_pattern.findall(word)]:
+            self.plain = re.compile("(?!)")
+
+    def split(self, text: str) -> list[str]:
+        """The runs that the tokenizer takes apart before its model sees them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [run for run, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-        self[word] = np.array(encoded.ids, "<u4").tobytes()
-        return self[word]
+            self.runs.clear()
+        text = word.decode("utf-8", "replace")
+        if self.plain.fullmatch(text):
+            runs = [text] if text.isalpha() else self.run_pattern.findall(text)
+            ids = b"".join([self.runs.get(run) or self.run(run) for run in runs])
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def run(self, run: str) -> bytes:
+        tokens = self.model.tokenize(run if run.isascii() else run.translate(self.letters))
+        ids = self.runs[run] = b"".join([token.id.to_bytes(TOKEN_BYTES, "little") for token in tokens])
+        return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 class Windows:
@@ -206,8 +243,8 @@ def pack_in_windows(
 
     A document is the tokens of its text and end_id. ids are a piece's tokens as
     little-endian 32-bit integers, start the number of its document's tokens before
-    it, and offset its place in the sequence. The tokenizer must treat white space
-    as a boundary and drop it.
+    it, and offset its place in the sequence. The tokenizer must lower-case, and
+    treat white space as a boundary and drop it.
 
     A null or empty text is a document of end_id alone, also one with a null id.
     Repeated rows are documents of their own, and an empty table gives no rows.
