@@ -18,7 +18,7 @@ def test_run_fails_after_writing_its_report(spark):
             warehouse,
             seed={"raw_matches": jobs.read_raw(spark, folder, "raw_matches")},
         )
-    report = spark.read.parquet(warehouse.path("quality_report")).collect()
+    report = warehouse.model("quality_report").collect()
     assert len(report) == 23
     assert any(row.failures for row in report)
 

@@ -8,7 +8,9 @@ min_by / max_by inside one hash aggregation per key, so repeated sightings of
 a key (and identical copies of one landed file) collapse map-side before the
 shuffle, and the choice never depends on row order.
 
-Key comparisons follow SQL: a NULL key part never matches a stored row.
+A NULL key part never matches a row that another system stored. Among rows that
+these loads wrote themselves, which carry the response they came from, NULL
+matches NULL, so that loads one after another end up with what one load gives.
 """
 
 from __future__ import annotations
@@ -61,8 +63,10 @@ def with_lineage(stored: DataFrame) -> DataFrame:
     return stored
 
 
-def _key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c] == right[c] for c in key])
+def _replaceable(key: Sequence[str]) -> Column:
+    """Whether a stored row can be matched by key: it has the whole key, or these loads wrote it."""
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    return whole | F.col("source_response_id").isNotNull()
 
 
 def new_matches(first: DataFrame, stored: DataFrame) -> DataFrame:
@@ -100,13 +104,21 @@ def snapshot_plan(
     holds a newer fetch (an incremental load must not roll it back).
     """
     latest = latest_snapshot(batch, key, values)
-    target = with_lineage(stored).select(
-        *[F.col(c).alias(f"_s_{c}") for c in key],
-        F.col("id").alias("stored_id"),
-        F.col("source_fetched_at").alias("_s_fetched"),
-        F.col("source_response_id").alias("_s_response"),
+    # Should a key be stored twice, the upsert leaves one row of it.
+    source = F.struct("source_fetched_at", "source_response_id", "id")
+    target = (
+        with_lineage(stored)
+        .where(_replaceable(key))
+        .groupBy(*[F.col(c).alias(f"_s_{c}") for c in key])
+        .agg(F.max(source).alias("_s"))
+        .select(
+            *[f"_s_{c}" for c in key],
+            F.col("_s.id").alias("stored_id"),
+            F.col("_s.source_fetched_at").alias("_s_fetched"),
+            F.col("_s.source_response_id").alias("_s_response"),
+        )
     )
-    cond = reduce(lambda a, b: a & b, [latest[c] == target[f"_s_{c}"] for c in key])
+    cond = reduce(lambda a, b: a & b, [latest[c].eqNullSafe(target[f"_s_{c}"]) for c in key])
     joined = latest.join(target, cond, "left").drop(*[f"_s_{c}" for c in key])
     newer_or_same = F.struct("fetched_at", "response_id") >= F.struct(
         F.col("_s_fetched").alias("fetched_at"), F.col("_s_response").alias("response_id")
@@ -136,8 +148,10 @@ def merged_snapshot(
     stored = with_lineage(stored)
     applied = plan.where("applies")
     seasons = applied.select("season").distinct()
-    affected = stored.join(seasons, "season", "left_semi")
-    kept = affected.join(applied.select(*key), _key_match(affected, applied, key), "left_anti")
+    affected = stored.join(seasons, stored["season"].eqNullSafe(seasons["season"]), "left_semi")
+    keys = applied.select(*[F.col(c).alias(f"_a_{c}") for c in key])
+    replaced = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in key])
+    kept = affected.join(keys, replaced & _replaceable(key), "left_anti")
     inserts = with_new_ids(applied.where(F.col("stored_id").isNull()), stored)
     updates = applied.where(F.col("stored_id").isNotNull()).withColumn("id", F.col("stored_id"))
     written = stamped(inserts.unionByName(updates), loaded_at).select(
@@ -150,14 +164,11 @@ def merged_snapshot(
     return kept.select(*written.columns).unionByName(written)
 
 
-def updated_matches(
-    latest: DataFrame, stored: DataFrame, loaded_at: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Update-on-conflict for matches: (affected seasons after the load, the applied rows).
+def match_update_plan(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest sightings that a load with update-on-conflict applies, joined to the stored match.
 
-    A stored match takes its latest sighting, NULLs included; a new match is
-    inserted. Seasons of both the stored and the new version are rewritten,
-    since a match can move between seasons.
+    stored_id is NULL for a new match. A sighting older than the one that the
+    stored row holds is left out.
     """
     target = with_lineage(stored).select(
         F.col("match_id").alias("_s_match_id"),
@@ -170,13 +181,21 @@ def updated_matches(
     newer_or_same = F.struct("fetched_at", "response_id") >= F.struct(
         F.col("_s_fetched").alias("fetched_at"), F.col("_s_response").alias("response_id")
     )
-    applied = joined.where(
-        F.col("stored_id").isNull() | F.col("_s_fetched").isNull() | newer_or_same
-    )
-    stored = with_lineage(stored)
-    seasons = applied.select("season").unionByName(
-        applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_season").alias("season"))
-    ).distinct()
+    return joined.where(F.col("stored_id").isNull() | F.col("_s_fetched").isNull() | newer_or_same)
+
+
+def touched_seasons(applied: DataFrame) -> DataFrame:
+    """Seasons of both the stored and the new versions, since a match can move between seasons."""
+    before = applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_season").alias("season"))
+    return applied.select("season").unionByName(before).distinct()
+
+
+def updated_matches(applied: DataFrame, stored: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """The touched seasons after an update-on-conflict load of the applied sightings.
+
+    A stored match takes its latest sighting, NULLs included; a new match is inserted.
+    """
+    stored, seasons = with_lineage(stored), touched_seasons(applied)
     affected = stored.join(seasons, stored["season"].eqNullSafe(seasons["season"]), "left_semi")
     kept = affected.join(applied.select("match_id"), "match_id", "left_anti")
     inserts = with_new_ids(applied.where(F.col("stored_id").isNull()), stored)
@@ -188,7 +207,7 @@ def updated_matches(
         F.col("fetched_at").alias("source_fetched_at"),
         F.col("response_id").alias("source_response_id"),
     )
-    return kept.select(*written.columns).unionByName(written), applied
+    return kept.select(*written.columns).unionByName(written)
 
 
 def stale_fixtures(match_rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -166,17 +166,14 @@ def load_matches(
     if on_conflict != "update":
         raise ValueError(f"on_conflict must be 'skip' or 'update', not {on_conflict!r}")
     latest = merge.latest_sightings(match_batch(verdicts))
-    merged, applied = merge.updated_matches(latest, stored, loaded_at)
-    applied = applied.checkpoint(eager=True)
+    applied = merge.match_update_plan(latest, stored).checkpoint(eager=True)
     counts = applied.agg(
         F.count_if(F.col("stored_id").isNull()).alias("inserted"),
         F.count_if(F.col("stored_id").isNotNull()).alias("updated"),
     ).first()
     if counts["inserted"] + counts["updated"]:
-        seasons = applied.select("season").unionByName(
-            applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_season").alias("season"))
-        )
-        warehouse.overwrite_seasons("raw_matches", merged, seasons.distinct())
+        merged = merge.updated_matches(applied, stored, loaded_at)
+        warehouse.overwrite_seasons("raw_matches", merged, merge.touched_seasons(applied))
     skipped = sightings - counts["inserted"] - counts["updated"]
     return LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected)
 
@@ -187,21 +184,6 @@ def snapshot_upsert_plan(feed: DataFrame, endpoint: str, stored: DataFrame) -> D
     return merge.snapshot_plan(snapshot_batch(feed, endpoint), stored, key, values)
 
 
-def _not_loaded_yet(plan: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The plan without inserts of rows that an earlier load of the same response has stored.
-
-    A NULL in the key never matches a stored row, so such a row would be
-    inserted again with every load.
-    """
-    loaded = stored.where(F.col("source_response_id").isNotNull()).select(
-        F.col("source_response_id").alias("_response"), *[F.col(name).alias(f"_{name}") for name in key]
-    )
-    same = F.col("stored_id").isNull() & (F.col("response_id") == F.col("_response"))
-    for name in key:
-        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
-    return plan.join(loaded, same, "left_anti")
-
-
 def load_snapshot(
     feed: DataFrame, warehouse: Warehouse, endpoint: str, loaded_at: Column | None = None
 ) -> LoadReport:
@@ -213,7 +195,7 @@ def load_snapshot(
     stored = warehouse.read(table)
     verdicts = materialized_verdicts(feed, endpoint)
     rejected = fl.rejections_of(verdicts)
-    plan = _not_loaded_yet(snapshot_upsert_plan(verdicts, endpoint, stored), stored, key).checkpoint(eager=True)
+    plan = snapshot_upsert_plan(verdicts, endpoint, stored).checkpoint(eager=True)
     counts = plan.where("applies").agg(
         F.count_if(F.col("action") == "insert").alias("inserted"),
         F.count_if(F.col("action") == "update").alias("updated"),

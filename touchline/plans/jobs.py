@@ -71,7 +71,7 @@ def _refresh_report(spark: SparkSession, tables_dir: str, by_competition: bool)
     warehouse = _seeded_warehouse(spark, tables_dir, "refresh")
     with suppress(quality.QualityCheckFailed):
         refresh(spark, read_feed(spark, tables_dir), warehouse, by_competition=by_competition)
-    return spark.read.parquet(warehouse.path("quality_report"))
+    return warehouse.model("quality_report")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
