@@ -174,6 +174,7 @@ def match_update_plan(latest: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("match_id").alias("_s_match_id"),
         F.col("id").alias("stored_id"),
         F.col("season").alias("stored_season"),
+        F.col("competition").alias("stored_competition"),
         F.col("source_fetched_at").alias("_s_fetched"),
         F.col("source_response_id").alias("_s_response"),
     )

@@ -27,13 +27,18 @@ SNAPSHOTS = {
 
 @dataclass
 class LoadReport:
-    """What one load did. rejected lists the responses it refused, with reasons."""
+    """What one load did.
+
+    rejected lists the responses it refused, with reasons. competitions, given by
+    loads that update matches, are those whose stored matches may have changed.
+    """
 
     endpoint: str
     inserted: int
     skipped: int
     updated: int
     rejected: DataFrame
+    competitions: DataFrame | None = None
 
     def rejected_count(self) -> int:
         return self.rejected.count()
@@ -175,7 +180,9 @@ def load_matches(
         merged = merge.updated_matches(applied, stored, loaded_at)
         warehouse.overwrite_seasons("raw_matches", merged, merge.touched_seasons(applied))
     skipped = sightings - counts["inserted"] - counts["updated"]
-    return LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected)
+    before = applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_competition").alias("competition"))
+    competitions = applied.select("competition").unionByName(before).distinct()
+    return LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected, competitions)
 
 
 def snapshot_upsert_plan(feed: DataFrame, endpoint: str, stored: DataFrame) -> DataFrame:

@@ -15,9 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.operators import flatten as fl
-from touchline.operators import form, merge, quality, results, scorers, staging, standings, team_names
-from touchline.plans import ingest
+from touchline.operators import (
+    form,
+    history,
+    merge,
+    quality,
+    ratings,
+    results,
+    scorers,
+    staging,
+    standings,
+    syncs,
+    team_names,
+)
+from touchline.plans import ingest, upkeep
 from touchline.plans.refresh import refresh
+from touchline.session import checkpoint_root
 from touchline.sources import landing
 from touchline.sources.warehouse import Warehouse
 
@@ -116,6 +129,13 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incremental_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the stored per-competition form mart that a load of the landed matches changes."""
+    warehouse = _seeded_warehouse(spark, tables_dir, "team-form", "raw_matches")
+    upkeep.build_team_form(warehouse)
+    return upkeep.load_and_update_team_form(read_feed(spark, tables_dir), warehouse)
+
+
 def append_matches_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_matches after a load whose conflicts take the latest landed state."""
     warehouse = _seeded_warehouse(spark, tables_dir, "append-matches-update", "raw_matches")
@@ -199,6 +219,21 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_landings(read_feed(spark, tables_dir))
 
 
+def missed_syncs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which no loadable response of a competition and endpoint was fetched."""
+    checkpoint_root(spark)
+    feed = read_feed(spark, tables_dir)
+    columns = ("competition_code", "endpoint", "fetched_at", "response_id", "load_reason")
+    verdicts = [fl.load_verdicts(feed, endpoint).select(*columns) for endpoint in schemas.ENDPOINTS]
+    return syncs.missed_syncs(verdicts[0].unionByName(verdicts[1]).unionByName(verdicts[2]))
+
+
+def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that a team's standings went through in the landed snapshots."""
+    checkpoint_root(spark)
+    return history.standings_history(ingest.snapshot_batch(read_feed(spark, tables_dir), "standings"))
+
+
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.duplicate_landings(read_feed(spark, tables_dir))
 
@@ -313,6 +348,12 @@ def tables_by_matchday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.tables_by_matchday(_stg_matches(spark, tables_dir))
 
 
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's strength by goal margins and opponents, per competition and season."""
+    checkpoint_root(spark)
+    return ratings.team_ratings(_stg_matches(spark, tables_dir))
+
+
 def mart_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-scorer mart, written in full and read back."""
     mart = scorers.mart_top_scorers(_stg_scorers(spark, tables_dir), _stg_standings(spark, tables_dir))
