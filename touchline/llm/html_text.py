@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,15 +35,17 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+ASIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button"}
+# Forms ask for something, but some sites put whole pages into one.
+FORMS = {"form", "fieldset"}
 # Words in class, id and role that sites give to what surrounds an article.
 ASIDE_NAMES = re.compile(
     r"\b(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|nav\w*|newsletter|"
     r"notice|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)\b"
 )
-# Words outside links that may stand before an element that wraps the whole article.
-LEAD = 40
+# Names of readers' comments, but not of pages that only say whether there are any.
+COMMENT_NAMES = re.compile(r"(?<!\S)(?:comments?|disqus|replies|respond)(?!\S*(?:open|closed|enabled|disabled))")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "aside")
 
@@ -85,36 +88,75 @@ LABELLED_PAGES = [
 ]
 
 
+# Blocks of made-up pages whose markup tells nothing, as label:words/words in links, from top to bottom.
+# Inside an article element all of them would belong to the article, and inside an aside none.
+LABELLED_BLOCKS = """
+0:3/0 0:1/1 0:1/1 0:2/2 1:7/0 1:42/0 1:65/3 1:38/0 0:4/4 0:5/5 0:3/3 0:9/0
+0:1/1 0:1/1 0:1/1 0:1/1 1:5/0 1:28/0 1:2/0 1:51/2 1:12/11 1:44/0 0:6/6 0:7/7 0:5/5
+0:2/2 0:2/2 0:2/2 1:9/0 1:6/0 1:33/1 1:71/0 1:1/0 1:25/0 0:1/1 0:1/1 0:1/1 0:11/0
+0:4/0 0:1/1 0:2/2 0:1/1 0:2/2 1:4/0 1:90/4 1:8/8 1:57/0 1:36/0
+1:6/0 1:48/0 1:39/2 1:3/0 1:60/0 1:5/0
+1:22/0 1:35/0 1:17/15 1:29/0 1:41/1 0:2/2 0:2/2 0:3/3 0:8/1
+0:1/1 0:3/3 0:1/1 1:8/0 1:19/0 1:24/0 1:16/0 1:31/0 0:5/5 0:8/8 0:6/6 0:4/4 0:12/0
+0:2/0 0:1/1 0:1/1 0:1/1 1:11/0 1:55/0 1:10/9 1:62/5 1:4/0 0:3/3 0:2/2 0:7/2
+0:1/1 0:1/1 1:3/0 1:14/0 1:21/0 1:9/0 1:27/0 1:13/0 0:1/1 0:1/1
+0:5/5 0:6/6 0:4/4 0:7/7 0:5/5 1:10/0 1:46/0 1:37/0 1:6/6 1:52/0 0:9/9 0:8/8 0:10/0
+0:2/2 0:1/1 1:7/0 1:21/0 1:4/4 1:18/0 1:24/0 0:3/3 0:4/4
+0:1/1 0:2/2 1:30/0 1:26/0 1:5/5 1:19/0 1:16/0 0:2/2 0:2/2 0:9/0
+1:30/0
+1:4/0
+1:5/0 1:12/0
+0:1/1 0:2/2 1:40/0
+0:3/3 0:4/4 0:5/5
+0:2/0 0:2/2 0:1/1 0:1/1 1:6/0 1:80/0 1:75/2 0:2/2 0:2/2 0:6/0
+""".split("\n")[1:-1]
+
+
 class Part(NamedTuple):
-    """An article, or an element named as an aside, with its first and end block."""
+    """An article, or an element that its name or tag makes an aside, with its first and end block."""
 
-    article: bool
+    kind: str  # article, comments, aside, or mixed where the name may tell what the element has, not what it is
     start: int
     end: int
     depth: int
 
 
-def _named_asides(parts: list[Part], counts: list[tuple]) -> np.ndarray:
-    """Which blocks stand in an element whose name tells an aside.
+def part_kind(tag: str, attributes: str) -> str:
+    """The kind of Part that an element is, or nothing."""
+    if tag in ARTICLE:
+        return "article"
+    if tag in FORMS:
+        return "mixed"
+    names = " ".join(name for groups in NAMED.findall(attributes) for name in groups).lower()
+    if tag in {"html", "head", "body"} or not ASIDE_NAMES.search(names):
+        return ""
+    if COMMENT_NAMES.search(names):
+        return "comments"
+    return "aside" if any(ASIDE_NAMES.fullmatch(name) for name in names.split()) else "mixed"
+
+
+def _asides(parts: list[Part], counts: list[tuple]) -> np.ndarray:
+    """Which blocks stand in an element whose name or tag tells an aside.
 
-    A name such as has-sidebar can also describe what wraps the article. Such an
-    element holds the page's longest article or, without one, most of its words,
-    and little text comes before it; comments come after the article.
+    A name such as has-sidebar can also describe what wraps the article, as a
+    form can. An element that wraps the page's longest article is no aside unless
+    it holds comments; on a page without article elements, one of mixed kind with
+    most of the words is none.
     """
     marked = np.zeros(len(counts), bool)
-    if all(part.article for part in parts):
-        return marked
-    rows = np.array(counts, float).reshape(-1, 4)
-    words = np.concatenate([[0], np.cumsum(rows[:, 0])])
+    words = np.concatenate([[0], np.cumsum([count[0] for count in counts])])
     size = lambda part: words[part.end] - words[part.start]
-    core = max((part for part in parts if part.article), key=size, default=None)
-    prose = rows[:, 0] * (1 - rows[:, 1]) * (rows[:, 3] == 0)
-    for part in sorted((part for part in parts if not part.article), key=lambda part: (part.start, part.depth)):
+    for part in parts:
+        if part.kind == "comments":
+            marked[part.start : part.end] = True
+    articles = [part for part in parts if part.kind == "article" and not marked[part.start : part.end].any()]
+    core = max(articles, key=size, default=None)
+    for part in parts:
         if core:
             wraps = part.depth < core.depth and part.start <= core.start and core.end <= part.end
         else:
-            wraps = 2 * size(part) > words[-1]
-        if not wraps or prose[: part.start][~marked[: part.start]].sum() > LEAD:
+            wraps = part.kind == "mixed" and 2 * size(part) > words[-1]
+        if part.kind in {"aside", "mixed"} and not wraps:
             marked[part.start : part.end] = True
     return marked
 
@@ -136,16 +178,18 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     space. Blocks without text are left out.
     """
     page, texts, counts = page or "", [], []
-    open_elements: list[tuple[str, bool, bool, bool, int]] = []
+    open_elements: list[tuple[str, str, int]] = []
+    open_names: Counter[str] = Counter()
     parts: list[Part] = []
     pieces, link_words, in_link, unseen, at, article, aside = [], 0, 0, "", 0, 0, 0
 
     def leave() -> str:
         nonlocal article, aside
-        name, is_article, is_aside, named, start = open_elements.pop()
-        article, aside = article - is_article, aside - is_aside
-        if is_article or named:
-            parts.append(Part(is_article, start, len(texts), len(open_elements)))
+        name, kind, start = open_elements.pop()
+        open_names[name] -= 1
+        article, aside = article - (name in ARTICLE), aside - (name in ASIDE)
+        if kind:
+            parts.append(Part(kind, start, len(texts), len(open_elements)))
         return name
 
     def close() -> None:
@@ -179,14 +223,12 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
         if name in VOID or name == "p":
             continue
         if not ends:
-            names = " ".join(x for groups in NAMED.findall(found[3]) for x in groups).lower()
-            named = name not in ARTICLE | {"html", "head", "body"} and bool(ASIDE_NAMES.search(names))
-            kind = (name, name in ARTICLE, name in ASIDE, named, len(texts))
-            open_elements.append(kind)
-            article, aside = article + kind[1], aside + kind[2]
+            open_elements.append((name, part_kind(name, found[3]), len(texts)))
+            open_names[name] += 1
+            article, aside = article + (name in ARTICLE), aside + (name in ASIDE)
             continue
         in_link = 0  # a link that nobody closed ends with the element around it
-        if any(name == kind[0] for kind in open_elements):
+        if open_names[name]:
             while leave() != name:
                 pass
     if not unseen:
@@ -195,12 +237,17 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     while open_elements:
         leave()
     own = np.array(counts, float).reshape(-1, 4)
-    own[:, 3] = np.maximum(own[:, 3], _named_asides(parts, counts))
+    own[:, 3] = np.maximum(own[:, 3], _asides(parts, counts))
+    return texts, with_neighbours(own)
+
+
+def with_neighbours(own: np.ndarray) -> np.ndarray:
+    """FEATURES of a page's blocks from their words, link density, article and aside."""
     padded = np.vstack([np.zeros((1, 2)), own[:, :2], np.zeros((1, 2))])
-    return texts, np.hstack([own[:, :2], padded[:-2], padded[2:], own[:, 2:]])
+    return np.hstack([own[:, :2], padded[:-2], padded[2:], own[:, 2:]])
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8) -> Node:
     """Decision tree by Gini impurity; of equal splits the first feature and the lowest limit win."""
     share, best = float(labels.mean()), None
     if depth and 0 < share < 1:
@@ -231,12 +278,18 @@ def classify(tree: Node, features: np.ndarray) -> np.ndarray:
 
 
 def train_tree() -> Node:
-    """The tree that LABELLED_PAGES give."""
+    """The tree that LABELLED_PAGES and LABELLED_BLOCKS give."""
     features, labels = [], []
     for page in LABELLED_PAGES:
         _, rows = text_blocks("".join(markup for markup, _ in page))
         features.append(rows)
         labels += [label for markup, label in page for _ in text_blocks(markup)[0]]
+    for page in LABELLED_BLOCKS:
+        blocks = np.array([[int(number) for number in re.split("[:/]", block)] for block in page.split()])
+        own = np.column_stack([blocks[:, 1], blocks[:, 2] / blocks[:, 1]])
+        for article, aside, found in ((0, 0, blocks[:, 0]), (1, 0, np.ones(len(blocks))), (0, 1, np.zeros(len(blocks)))):
+            features.append(with_neighbours(np.column_stack([own, np.tile([article, aside], (len(blocks), 1))])))
+            labels += found.tolist()
     return grow_tree(np.vstack(features), np.array(labels, float))
 
 

@@ -10,8 +10,11 @@ Spark ranks the documents of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import base64
+import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +22,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from touchline.llm.shared import checkpointed, with_rank
 
 # Split pattern of the byte-level BPE vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern recurses once for each character of a run of white space, and its stack ends at a million.
+LONG_SPACE = re.compile(r"\s{100000}")
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -101,6 +107,28 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoder:
+    """Ids of texts, by tiktoken, or by the slower tokenizers where white space is too long for it.
+
+    The same vocabulary as a JSON file for tokenizers lies beside the file of ranks.
+    """
+
+    def __init__(self, ranks_path: str) -> None:
+        self.encoding = load_encoding(ranks_path)
+        self.json_path = f"{os.path.splitext(ranks_path)[0]}.json"
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.json_path)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        return tokenizer
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(text)
+
+
 def token_pieces(
     docs: DataFrame, ranks_path: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -110,11 +138,11 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encoder = Encoder(ranks_path)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 if len(ids) <= capacity:
                     cuts = [0, len(ids)]
