@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.scalars import utc_instant
-from touchline.sources.landing import first_table, is_absent, parsed, scanned, vget
+from touchline.sources.landing import first_table, is_absent, one_copy, parsed, scanned, vget
 
 # Reasons a response may not load, after the transport ones, in the order tested.
 LOAD_REASONS = ("missing_envelope", "missing_field", "null_key", "duplicate_key")
@@ -141,11 +141,6 @@ def load_verdicts(feed: DataFrame, endpoint: str) -> DataFrame:
     return staged.withColumn("load_reason", reason).drop("reason", "_envelope_ok")
 
 
-def loadable(feed: DataFrame, endpoint: str) -> DataFrame:
-    """Rows of responses that may load, copies included."""
-    return load_verdicts(feed, endpoint).where(F.col("load_reason").isNull())
-
-
 def rejections_of(verdicts: DataFrame) -> DataFrame:
     """One row per response id that may not load, with its reason."""
     return (
@@ -155,11 +150,6 @@ def rejections_of(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def load_rejections(feed: DataFrame, endpoint: str) -> DataFrame:
-    """One row per response id of the endpoint that may not load, with its reason."""
-    return rejections_of(load_verdicts(feed, endpoint))
-
-
 def _exploded(rows: DataFrame, endpoint: str, index_name: str) -> DataFrame:
     fields = [name for name, _, _ in FIELDS[endpoint]]
     out = rows.select(
@@ -209,26 +199,23 @@ def scorer_rows(rows: DataFrame) -> DataFrame:
 
 
 def _scanned_items(feed: DataFrame, endpoint: str) -> DataFrame:
-    rows = scanned(feed, endpoint, keep_unparsed=True)
+    rows = scanned(one_copy(feed), endpoint, keep_unparsed=True)
     return rows.withColumn("items", typed_items(endpoint, _elements(endpoint, F.col("records"))))
 
 
 def flatten_matches(feed: DataFrame) -> DataFrame:
     """One row per match element of every accepted matches response, each response once."""
-    rows = match_rows(_scanned_items(feed, "matches"))
-    return rows.dropDuplicates(["response_id", "position"])
+    return match_rows(_scanned_items(feed, "matches"))
 
 
 def flatten_standings(feed: DataFrame) -> DataFrame:
     """One row per team of the first table of every accepted standings response."""
-    rows = standing_rows(_scanned_items(feed, "standings"))
-    return rows.dropDuplicates(["response_id", "position_in_table"])
+    return standing_rows(_scanned_items(feed, "standings"))
 
 
 def flatten_scorers(feed: DataFrame) -> DataFrame:
     """One row per scorer element of every accepted scorers response."""
-    rows = scorer_rows(_scanned_items(feed, "scorers"))
-    return rows.dropDuplicates(["response_id", "position"])
+    return scorer_rows(_scanned_items(feed, "scorers"))
 
 
 def missing_required_fields(feed: DataFrame) -> DataFrame:
@@ -270,19 +257,23 @@ def missing_required_fields(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_payload_keys(feed: DataFrame) -> DataFrame:
-    """Team or player names that occur more than once inside one accepted snapshot."""
+    """Team or player names that occur more than once inside one accepted snapshot.
+
+    Names are counted within each response's array, so that only repeated ones become rows.
+    """
     parts = []
     for endpoint in ("standings", "scorers"):
-        key = KEY_COLUMN[endpoint]
-        rows = _scanned_items(feed, endpoint).select(
-            "response_id", "endpoint", F.posexplode("items").alias("position", "x")
+        key_path = schemas.LOAD_KEY[endpoint]
+        names = F.transform(_elements(endpoint, F.col("records")), lambda e: vget(e, key_path, "string"))
+        rows = scanned(feed, endpoint, keep_unparsed=True).select("response_id", "endpoint", names.alias("names"))
+        counted = F.transform(
+            F.array_distinct("names"),
+            lambda name: F.struct(
+                name.alias("key_value"),
+                F.size(F.filter("names", lambda other: other == name)).cast("bigint").alias("occurrences"),
+            ),
         )
-        keyed = rows.select(
-            "response_id", "endpoint", "position", F.col("x")[key].alias("key_value")
-        ).where(F.col("key_value").isNotNull())
-        parts.append(keyed)
-    keys = parts[0].unionByName(parts[1])
-    counts = keys.groupBy("response_id", "endpoint", "key_value").agg(
-        F.count_distinct("position").alias("occurrences")
-    )
-    return counts.where(F.col("occurrences") > 1)
+        repeated = F.explode_outer(F.filter(counted, lambda c: c["occurrences"] > 1))
+        found = rows.select("response_id", "endpoint", repeated.alias("name")).where("name is not null")
+        parts.append(found.select("response_id", "endpoint", "name.*"))
+    return parts[0].unionByName(parts[1]).dropDuplicates(["response_id", "key_value"])

@@ -12,12 +12,8 @@ from touchline.operators.staging import STG_MATCHES_SQL, STG_STANDINGS_SQL
 SEASON_KEY = ("competition", "season", "team")
 
 
-def league_tables_from_results(stg_matches: DataFrame) -> DataFrame:
-    """Standings of every competition and season from finished matches with both scores.
-
-    One aggregate keyed by (competition, season, team) with map-side partial
-    aggregation, then the shuffle-light competition rank.
-    """
+def totals_from_results(stg_matches: DataFrame) -> DataFrame:
+    """Counters of every competition, season and team from finished matches with both scores."""
     scored = finished(stg_matches).where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     )
@@ -34,7 +30,12 @@ def league_tables_from_results(stg_matches: DataFrame) -> DataFrame:
         F.sum("goals_conceded").cast("bigint").alias("goals_against"),
         F.sum("points_earned").cast("bigint").alias("points"),
     )
-    table = table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    return table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+
+
+def league_tables_from_results(stg_matches: DataFrame) -> DataFrame:
+    """Standings of every competition and season from finished matches, ranked within each."""
+    table = totals_from_results(stg_matches)
     ranked = rank_desc(table, ("points", "goal_difference"), partition_cols=("competition", "season"))
     return ranked.select(
         *SEASON_KEY,
@@ -103,7 +104,7 @@ def standings_vs_results(stg_standings: DataFrame, stg_matches: DataFrame) -> Da
     The key match is exact: NULL competition, season or team never matches,
     so such a row disagrees whenever it has played > 0.
     """
-    results = league_tables_from_results(stg_matches).select(
+    results = totals_from_results(stg_matches).select(
         *SEASON_KEY, *[F.col(c).alias(f"r_{c}") for c in COMPARED]
     )
     joined = stg_standings.join(results, list(SEASON_KEY), "left")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +16,15 @@ def team_name_map(raw_matches: DataFrame, raw_standings: DataFrame, raw_scorers:
     standard name is the trimmed spelling in most use, ties going to the first
     by code point. Names are counted first, so only spellings are shuffled.
     """
-    columns = [raw_matches.home_team, raw_matches.away_team, raw_standings.team, raw_scorers.team]
-    tables = [raw_matches, raw_matches, raw_standings, raw_scorers]
-    names = reduce(DataFrame.unionAll, [t.select(c.alias("spelling")) for t, c in zip(tables, columns)])
+    both = raw_matches.select(F.explode(F.array("home_team", "away_team")).alias("spelling"))
+    names = both.unionAll(raw_standings.select("team")).unionAll(raw_scorers.select("team"))
     trimmed = F.regexp_replace("spelling", _OUTER_SPACE, "")
     spellings = (
         names.where("spelling is not null")
         .groupBy("spelling")
         .agg(F.count("*").alias("uses"))
         .withColumns({"trimmed": trimmed, "team": F.upper(trimmed)})
+        .checkpoint()
     )
     standard = (
         spellings.groupBy("team", "trimmed")

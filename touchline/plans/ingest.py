@@ -9,6 +9,7 @@ executor cannot make them disagree.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from touchline.operators import flatten as fl
 from touchline.operators import merge
 from touchline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SNAPSHOTS = {
     "standings": ("raw_standings", schemas.STANDING_KEY, merge.STANDING_VALUES, fl.standing_rows),
     "scorers": ("raw_scorers", schemas.SCORER_KEY, merge.SCORER_VALUES, fl.scorer_rows),
@@ -29,8 +32,9 @@ SNAPSHOTS = {
 class LoadReport:
     """What one load did.
 
-    rejected lists the responses it refused, with reasons. competitions, given by
-    loads that update matches, are those whose stored matches may have changed.
+    rejected lists the responses it refused, with reasons, and written the rows
+    it wrote, with their action. competitions, given by loads that update matches,
+    are those whose stored matches may have changed.
     """
 
     endpoint: str
@@ -38,11 +42,22 @@ class LoadReport:
     skipped: int
     updated: int
     rejected: DataFrame
+    written: DataFrame
     competitions: DataFrame | None = None
 
     def rejected_count(self) -> int:
         return self.rejected.count()
 
+    def logged(self) -> LoadReport:
+        """This report, after its counts went to the log, as a warning if responses were rejected."""
+        rejected = self.rejected_count()
+        log.log(
+            logging.WARNING if rejected else logging.INFO,
+            "%s: %d inserted, %d skipped, %d updated records; %d responses rejected",
+            self.endpoint, self.inserted, self.skipped, self.updated, rejected,
+        )
+        return self
+
 
 def materialized_verdicts(feed: DataFrame, endpoint: str) -> DataFrame:
     """The endpoint's verdicts and typed items, computed once and checkpointed.
@@ -162,12 +177,12 @@ def load_matches(
         corrected = counts["corrected"] if correct_late else 0
         if corrected:
             _correct_matches(plan, stored, warehouse, loaded_at)
+        fresh = plan.where(F.col("action") == "insert")
         if counts["inserted"]:
-            fresh = plan.where(F.col("action") == "insert")
             current = warehouse.read("raw_matches")
             warehouse.append("raw_matches", _as_stored(merge.with_new_ids(fresh, current), loaded_at))
         inserted = counts["inserted"]
-        return LoadReport("matches", inserted, sightings - inserted, corrected, rejected)
+        return LoadReport("matches", inserted, sightings - inserted, corrected, rejected, fresh).logged()
     if on_conflict != "update":
         raise ValueError(f"on_conflict must be 'skip' or 'update', not {on_conflict!r}")
     latest = merge.latest_sightings(match_batch(verdicts))
@@ -180,9 +195,12 @@ def load_matches(
         merged = merge.updated_matches(applied, stored, loaded_at)
         warehouse.overwrite_seasons("raw_matches", merged, merge.touched_seasons(applied))
     skipped = sightings - counts["inserted"] - counts["updated"]
+    action = F.when(F.col("stored_id").isNull(), "insert").otherwise("update")
+    written = applied.withColumn("action", action)
     before = applied.where(F.col("stored_id").isNotNull()).select(F.col("stored_competition").alias("competition"))
     competitions = applied.select("competition").unionByName(before).distinct()
-    return LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected, competitions)
+    report = LoadReport("matches", counts["inserted"], skipped, counts["updated"], rejected, written, competitions)
+    return report.logged()
 
 
 def snapshot_upsert_plan(feed: DataFrame, endpoint: str, stored: DataFrame) -> DataFrame:
@@ -210,7 +228,8 @@ def load_snapshot(
     if counts["inserted"] + counts["updated"] > 0:
         merged = merge.merged_snapshot(plan, stored, key, values, loaded_at)
         warehouse.overwrite_seasons(table, merged)
-    return LoadReport(endpoint, counts["inserted"], 0, counts["updated"], rejected)
+    report = LoadReport(endpoint, counts["inserted"], 0, counts["updated"], rejected, plan.where("applies"))
+    return report.logged()
 
 
 def load_standings(feed: DataFrame, warehouse: Warehouse, loaded_at: Column | None = None) -> LoadReport:

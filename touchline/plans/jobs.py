@@ -10,6 +10,7 @@ read back; the input folder is never written.
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,9 @@ from touchline.operators import (
     syncs,
     team_names,
 )
-from touchline.plans import ingest, upkeep
+from touchline.plans import compaction, ingest, upkeep
 from touchline.plans.refresh import refresh
-from touchline.session import checkpoint_root
+from touchline.session import checkpoint_root, run_folder
 from touchline.sources import landing
 from touchline.sources.warehouse import Warehouse
 
@@ -152,25 +153,25 @@ def replay_matches_from_landing(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def append_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows an insert-if-absent load adds: first sightings of ids not stored."""
-    first = merge.first_sightings(ingest.match_batch(read_feed(spark, tables_dir)))
-    return merge.new_matches(first, read_raw(spark, tables_dir, "raw_matches")).select(*_MATCH_OUT)
+    """The rows that an insert-if-absent load appends to raw_matches: first sightings of ids not stored."""
+    warehouse = _seeded_warehouse(spark, tables_dir, "append-matches", "raw_matches")
+    return ingest.load_matches(read_feed(spark, tables_dir), warehouse).written.select(*_MATCH_OUT)
 
 
-def _upsert(spark: SparkSession, tables_dir: str, endpoint: str, table: str) -> DataFrame:
-    _, key, values, _ = ingest.SNAPSHOTS[endpoint]
-    plan = ingest.snapshot_upsert_plan(read_feed(spark, tables_dir), endpoint, read_raw(spark, tables_dir, table))
-    return plan.where("applies").select(*values, "action")
+def _upsert(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    table, _, values, _ = ingest.SNAPSHOTS[endpoint]
+    warehouse = _seeded_warehouse(spark, tables_dir, f"upsert-{endpoint}", table)
+    return ingest.load_snapshot(read_feed(spark, tables_dir), warehouse, endpoint).written.select(*values, "action")
 
 
 def upsert_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a standings upsert writes, each marked insert or update."""
-    return _upsert(spark, tables_dir, "standings", "raw_standings")
+    """The rows that a standings upsert writes to the seasons it touches, each marked insert or update."""
+    return _upsert(spark, tables_dir, "standings")
 
 
 def upsert_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a scorers upsert writes, each marked insert or update."""
-    return _upsert(spark, tables_dir, "scorers", "raw_scorers")
+    """The rows that a scorers upsert writes to the seasons it touches, each marked insert or update."""
+    return _upsert(spark, tables_dir, "scorers")
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +205,12 @@ def scan_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.rejected_payloads(read_feed(spark, tables_dir))
+    """Responses that can't load, as a run wrote them before it failed for having any."""
+    rejected = landing.rejected_payloads(read_feed(spark, tables_dir))
+    written = Warehouse.new(spark, "rejected").replace("rejected_payloads", rejected)
+    with suppress(landing.ResponsesRejected):
+        landing.enforce_accepted(written)
+    return written
 
 
 def payload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +240,11 @@ def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.standings_history(ingest.snapshot_batch(read_feed(spark, tables_dir), "standings"))
 
 
+def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed responses that a rebuild of the raw tables needs, after writing them to a folder of their own."""
+    return compaction.compact(read_feed(spark, tables_dir), run_folder(spark, "compacted-landing"))
+
+
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.duplicate_landings(read_feed(spark, tables_dir))
 
@@ -361,6 +372,7 @@ def mart_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return team_names.team_name_map(*[read_raw(spark, tables_dir, table) for table in schemas.RAW_TABLES])
 
 
@@ -419,4 +431,15 @@ def check_scorers_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(models(spark, tables_dir))
+    """The report of all checks, as a run wrote it before it failed for any violation."""
+    warehouse, checked = Warehouse.new(spark, "quality"), models(spark, tables_dir)
+    # Several checks read each mart, which is computed once for all of them.
+    checked = replace(
+        checked,
+        mart_standings=warehouse.replace("mart_standings", checked.mart_standings),
+        mart_team_form=warehouse.replace("mart_team_form", checked.mart_team_form),
+    )
+    report = warehouse.replace("quality_report", quality.quality_report(checked))
+    with suppress(quality.QualityCheckFailed):
+        quality.enforce(report)
+    return report

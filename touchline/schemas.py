@@ -29,22 +29,6 @@ ENDPOINTS = ("matches", "standings", "scorers")
 # The record array each endpoint's body carries.
 RECORD_ARRAY = {"matches": "matches", "standings": "standings", "scorers": "scorers"}
 
-# Payload element types, in the provider's key names, limited to the keys we load.
-MATCH_ELEMENT = (
-    "struct<id:bigint,matchday:int,status:string,"
-    "homeTeam:struct<name:string>,awayTeam:struct<name:string>,"
-    "score:struct<fullTime:struct<home:int,away:int>>,utcDate:string>"
-)
-STANDING_ROW = (
-    "struct<position:int,team:struct<name:string>,playedGames:int,won:int,draw:int,"
-    "lost:int,points:int,goalsFor:int,goalsAgainst:int,goalDifference:int>"
-)
-STANDING_TABLE = f"struct<type:string,group:string,table:array<{STANDING_ROW}>>"
-SCORER_ELEMENT = (
-    "struct<player:struct<name:string>,team:struct<name:string>,"
-    "goals:int,assists:int,penalties:int>"
-)
-
 # Keys an element must carry (absent, not null, is the fault), as dotted paths.
 REQUIRED_KEYS = {
     "matches": (

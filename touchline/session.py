@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: AQE re-plans joins and coalesces or
 # splits shuffle partitions at run time, dynamic partition overwrite lets an
 # upsert rewrite only the seasons it touches, and the session clock is UTC so
-# that nothing zone-dependent slips into text rendering.
+# that nothing zone-dependent slips into text rendering. Of a key that repeats in
+# a JSON object the last value counts, as in most JSON readers.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -3,20 +3,26 @@
 A response body is parsed once into a VARIANT; acceptance flags, record arrays
 and typed values are all read from that one parse. Every rule here is
 row-local (array higher-order functions over one body), so classifying and
-scanning responses needs no shuffle. Only the views that promise one row per
-response id deduplicate, because a file landed twice arrives as identical rows.
+scanning responses needs no shuffle. A file landed twice arrives as identical
+rows; views that promise each response once find the copies by a census of ids
+before any body is parsed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.session import checkpoint_root
 
 # Reasons a reply fails at transport level, in the order they are tested.
 TRANSPORT_REASONS = ("http_status", "not_json", "missing_array", "empty_standings")
 
+# Repeated response ids that a census may broadcast, at most about 200 MB with their rows' places.
+BROADCAST_COPIES = 1_000_000
+
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -25,6 +31,28 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_RESPONSES).parquet(path)
 
 
+def one_copy(feed: DataFrame) -> DataFrame:
+    """The landed rows without further copies of a response.
+
+    Only ids and the places of rows are compared: of a repeated id the row that
+    comes first in the files stays. Bodies are shuffled only if the repeated ids
+    are too many to broadcast, or if feed isn't read from Parquet files, whose rows
+    have a known place.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = feed.select("*", place.alias("_place"))
+    except AnalysisException:
+        return feed.dropDuplicates(["response_id"])
+    checkpoint_root(feed.sparkSession)
+    census = placed.groupBy("response_id").agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
+    repeated = census.where("_copies > 1").select(F.col("response_id").alias("_repeated"), "_first").checkpoint()
+    if repeated.count() <= BROADCAST_COPIES:
+        repeated = F.broadcast(repeated)
+    first = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
+    return placed.join(repeated, F.col("response_id") == F.col("_repeated"), "left").where(first).select(*feed.columns)
+
+
 def vget(value: Column, path: str, dtype: str) -> Column:
     """Typed value at a dotted path of a VARIANT; NULL when absent, null or mistyped."""
     return F.try_variant_get(value, f"$.{path}" if path else "$", dtype)
@@ -49,8 +77,6 @@ def parsed(feed: DataFrame) -> DataFrame:
     reason   first failed rule of TRANSPORT_REASONS, NULL when the reply passes
     """
     ok_status = F.col("http_status") == 200
-    # Of a repeated key the last value counts, as in most JSON readers.
-    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside another object, text after the reply's closing brace is an error.
     wrapped = F.try_parse_json(F.concat(F.lit('{"reply":'), F.col("body"), F.lit("}")))
     doc = F.when(ok_status & F.col("body").rlike(_JSON_OBJECT_START), F.variant_get(wrapped, "$.reply", "variant"))
@@ -107,6 +133,17 @@ def rejected_payloads(feed: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
+class ResponsesRejected(RuntimeError):
+    """Some landed responses can't be loaded."""
+
+
+def enforce_accepted(rejected: DataFrame) -> None:
+    """Raise ResponsesRejected, with the number of responses per reason, if there are any."""
+    counts = rejected.groupBy("reason").count().orderBy("reason").collect()  # a handful of reasons
+    if counts:
+        raise ResponsesRejected(", ".join(f"{row['reason']}: {row['count']}" for row in counts))
+
+
 def _match_struct(e: Column) -> Column:
     return F.struct(
         vget(e, "id", "bigint").alias("id"),
@@ -156,14 +193,13 @@ def _scorer_struct(e: Column) -> Column:
 
 
 def _scan(feed: DataFrame, endpoint: str, column: str, element) -> DataFrame:
-    rows = scanned(feed, endpoint).select(
-        "response_id",
-        "fetched_at",
-        "competition",
-        "season",
-        F.transform("records", element).alias(column),
+    rows = scanned(one_copy(feed), endpoint, keep_unparsed=True)
+    typed = F.struct(
+        "response_id", "fetched_at", "competition", "season", F.transform("records", element).alias(column)
     )
-    return rows.dropDuplicates(["response_id"])
+    # A filter on the exploded row, unlike one on the records, doesn't parse the body again.
+    accepted = F.explode_outer(F.array(F.when(F.col("records").isNotNull(), typed)))
+    return rows.select(accepted.alias("row")).where("row is not null").select("row.*")
 
 
 def scan_matches(feed: DataFrame) -> DataFrame:
