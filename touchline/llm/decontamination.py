@@ -21,8 +21,9 @@ from touchline.llm.shared import checkpointed
 # A-Z count as lower case; all ASCII characters but letters and digits part words.
 WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(0x80)) + bytes(range(0x80, 0x100))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Benchmark text that one pass broadcasts; a larger benchmark takes several passes.
-BYTES_PER_PASS = 64 << 20
+# Benchmark text that one pass broadcasts; a larger benchmark takes several passes. The index takes
+# up to 10 times as much memory, so that a Python worker holds at most about 320 MB of it.
+BYTES_PER_PASS = 32 << 20
 FOUND = "n_words bigint, hit_spans array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -32,9 +33,11 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class Grams(NamedTuple):
-    """Benchmark windows: words to ids; per window length the sorted hashes, and which item words they stand for."""
+    """Benchmark windows: words to ids; the ids of all items' words in order; and for each window length the
+    distinct hashes, where the windows of each begin in the next two, and these windows' items and first words."""
 
     vocabulary: dict[bytes, int]
+    words: np.ndarray
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     names: list[str | None]
 
@@ -51,30 +54,32 @@ def _rolling(ids: np.ndarray, width: int) -> np.ndarray:
 def index_items(items: list[tuple[object, bytes | None]], width: int) -> Grams:
     """Index of all windows of width words of (name, text) items; a shorter item is one window."""
     vocabulary: dict[bytes, int] = {}
-    names, found = [], defaultdict(list)
+    names, words, total, found = [], [np.zeros(0, np.int32)], 0, defaultdict(list)
     for name, text in items:
-        ids = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words_of(text)], np.int64)
+        ids = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words_of(text)], np.int32)
         if len(ids):
             size = min(width, len(ids))
-            windows = np.lib.stride_tricks.sliding_window_view(ids, size)
-            found[size].append((_rolling(ids, size), np.full(len(windows), len(names)), windows))
+            hashes = _rolling(ids, size)
+            found[size].append((hashes, np.full(len(hashes), len(names), np.int32), total + np.arange(len(hashes))))
+            words.append(ids)
+            total += len(ids)
             names.append(None if name is None else str(name))
     by_length = {}
     for size, parts in found.items():
-        hashes, owners, windows = (np.concatenate(x) for x in zip(*parts))
+        hashes, owners, starts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(hashes, kind="stable")
         distinct, first = np.unique(hashes[order], return_index=True)
-        by_length[size] = (distinct, np.append(first, len(order)), owners[order], windows[order])
-    return Grams(vocabulary, by_length, names)
+        by_length[size] = (distinct, np.append(first, len(order)), owners[order], starts[order])
+    return Grams(vocabulary, np.concatenate(words), by_length, names)
 
 
 def find_grams(text: bytes | None, grams: Grams) -> tuple[int, np.ndarray, set[int]]:
     """Number of words, a flag for each word inside an occurring window, and the items of these windows."""
     lookup, words = grams.vocabulary.get, words_of(text)
-    ids = np.array([lookup(word, -1) for word in words], np.int64)
+    ids = np.array([lookup(word, -1) for word in words], np.int32)
     hit, owners_found = np.zeros(len(ids), bool), set()
     unknown = np.concatenate([[0], np.cumsum(ids < 0)])
-    for size, (distinct, first, owners, windows) in grams.by_length.items():
+    for size, (distinct, first, owners, places) in grams.by_length.items():
         if len(ids) < size:
             continue
         # Only windows without foreign words can occur in the benchmark.
@@ -85,7 +90,8 @@ def find_grams(text: bytes | None, grams: Grams) -> tuple[int, np.ndarray, set[i
         at = np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)
         for start, slot in zip(starts[distinct[at] == hashes], at[distinct[at] == hashes]):
             same = range(first[slot], first[slot + 1])
-            if verified := {int(owners[k]) for k in same if np.array_equal(windows[k], ids[start : start + size])}:
+            window = ids[start : start + size]
+            if verified := {int(owners[k]) for k in same if np.array_equal(grams.words[places[k] : places[k] + size], window)}:
                 hit[start : start + size] = True
                 owners_found |= verified
     return len(ids), hit, owners_found

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from touchline.llm.shared import checkpointed
+
 UNKNOWN = "und"
 SLOT_BITS = 20
 # Odd multipliers of the hash functions; below 2^31, so that products stay within a bigint.
@@ -89,7 +91,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
 
     The driver receives the filter's slots, whose number is fixed.
     """
-    counts = count_grams(docs, lang_col, text_col)
+    counts = checkpointed(count_grams(docs, lang_col, text_col))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     languages = sorted(row["lang"] for row in totals.collect())
     if not languages:
