@@ -141,7 +141,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every row of vectors.
 
-    Only vectors with equal labels are compared. Null and zero vectors, those
+    Only vectors with equal labels and lengths are compared. Null and zero vectors, those
     with a null or non-finite component and those without a label have no links.
     Rows that repeat an id are one vector, the one with the smallest label and
     values; a row without an id has no links and no component.
@@ -149,15 +149,20 @@ def near_duplicate_vectors(
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            usable, units = unit_vectors(batch["vector"])
-            cells = lattice_cells(units, TABLES, PROBES).reshape(len(units), -1)
-            yield batch[usable].assign(vector=[unit.tobytes() for unit in units], cells=list(cells))
+            for _, alike in batch.groupby(batch["vector"].map(len)):
+                usable, units = unit_vectors(alike["vector"])
+                if not len(units):
+                    continue
+                cells = [of_one.ravel() for of_one in lattice_cells(units, TABLES, PROBES)]
+                yield alike[usable].assign(vector=[unit.tobytes() for unit in units], cells=cells)
 
     ids = vectors.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("bigint").alias("vec_id"))
     label, values = F.col(label_col).cast("string"), F.col(vector_col).cast("array<double>")
     single = ids.agg(F.min(F.struct(label.alias("label"), values.alias("vector"))).alias("v")).select("vec_id", "v.*")
+    # The length is part of the label from here on.
+    labelled = single.where("vector is not null").withColumn("label", F.concat("label", F.lit(":"), F.size("vector")))
     placed = checkpointed(
-        single.where("label is not null").mapInPandas(place, "vec_id bigint, label string, vector binary, cells array<int>")
+        labelled.where("label is not null").mapInPandas(place, "vec_id bigint, label string, vector binary, cells array<int>")
     )
     # Position 0 of a table is the own cell, where a vector lives and probes; it only probes the others.
     met = placed.select("*", F.posexplode("cells").alias("at", "cell")).withColumns(
@@ -181,12 +186,15 @@ def near_duplicate_vectors(
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["meeting", "home"], ignore_index=True)
         ids, home, found = rows["vec_id"].to_numpy(), rows["home"].to_numpy(), [np.zeros((0, 3), np.int64)]
-        units = np.stack([np.frombuffer(vector) for vector in rows["vector"]])
+        units = [np.frombuffer(vector) for vector in rows["vector"]]
         cells = np.stack(rows["cells"].to_numpy()).reshape(len(rows), TABLES, 1 + PROBES)
         cuts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
         for start, end in zip([0, *cuts], [*cuts, len(rows)]):
             middle = end - int(home[start:end].sum())
-            visitors, inhabitants = ((ids[x], units[x], cells[x]) for x in (slice(start, middle), slice(middle, end)))
+            sides = (slice(start, middle), slice(middle, end))
+            visitors, inhabitants = (
+                (ids[x], np.array(units[x]).reshape(-1, len(units[start])), cells[x]) for x in sides
+            )
             found += count_links(inhabitants, visitors, int(rows["table"][start]), least_cosine)
         return pd.DataFrame(np.concatenate(found), columns=["vec_id", "hub", "n"])
 
