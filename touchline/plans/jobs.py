@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import schemas
 from touchline.operators import flatten as fl
 from touchline.operators import (
+    fields,
+    forecast,
     form,
     history,
     merge,
@@ -222,9 +224,15 @@ def empty_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return landing.late_landings(read_feed(spark, tables_dir))
 
 
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the landed responses with its types, how often and when it was seen."""
+    return fields.payload_fields(read_feed(spark, tables_dir))
+
+
 def missed_syncs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days on which no loadable response of a competition and endpoint was fetched."""
     checkpoint_root(spark)
@@ -365,6 +373,11 @@ def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.team_ratings(_stg_matches(spark, tables_dir))
 
 
+def season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each competition's current season will end, once stored matches have their latest landed state."""
+    return forecast.season_forecast(append_matches_update(spark, tables_dir))
+
+
 def mart_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-scorer mart, written in full and read back."""
     mart = scorers.mart_top_scorers(_stg_scorers(spark, tables_dir), _stg_standings(spark, tables_dir))

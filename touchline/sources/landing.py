@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.operators.overtaking import count_overtakers
 from touchline.session import checkpoint_root
 
 # Reasons a reply fails at transport level, in the order they are tested.
@@ -265,54 +266,19 @@ def duplicate_landings(feed: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
-def late_landings(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def late_landings(feed: DataFrame) -> DataFrame:
     """Responses that landed after a later fetch of the same endpoint, competition and page.
 
-    A newer response S of R satisfies R.fetched_at < S.fetched_at and
-    S.landed_at < R.landed_at. Either S was fetched while R was in flight, or,
-    where clocks disagree, S landed before and was fetched after R landed.
-    Instead of pairing every response of a feed with every other, the longer
-    interval is spread over the time buckets it covers and joined to the
-    moments in those buckets, so the candidate pairs grow with the number of
-    concurrent flights only.
+    newer_landed counts the responses with a later fetch that had landed before.
+    They are counted in sorted runs, so a heavily polled competition costs time
+    in proportion to its responses, however late they are.
     """
-    meta = feed.select(
-        "response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"
-    ).dropDuplicates(["response_id"])
-
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def bucket(ts: str) -> Column:
-        # Whole hours since the epoch on the zoneless clock, then bucketed.
-        return F.floor(F.timestamp_diff("HOUR", epoch, F.col(ts)) / bucket_hours)
-
-    newer = meta.select(
-        "endpoint",
-        "competition_code",
-        "page",
-        F.col("fetched_at").alias("newer_fetched_at"),
-        F.col("landed_at").alias("newer_landed_at"),
-    )
-    key = ["endpoint", "competition_code", "page", "bucket"]
-    flight = F.explode(F.sequence(bucket("fetched_at"), bucket("landed_at")))
-    in_flight = (
-        meta.where("fetched_at <= landed_at")
-        .withColumn("bucket", flight)
-        .join(newer.withColumn("bucket", bucket("newer_fetched_at")), key)
-        .where("newer_fetched_at <= landed_at")
-    )
-    backwards = F.explode(F.sequence(bucket("newer_landed_at"), bucket("newer_fetched_at")))
-    around_landing = (
-        meta.withColumn("bucket", bucket("landed_at"))
-        .join(newer.where("newer_landed_at < newer_fetched_at").withColumn("bucket", backwards), key)
-        .where("newer_fetched_at > landed_at")
-    )
-    pairs = in_flight.unionByName(around_landing).where(
-        "newer_fetched_at > fetched_at and newer_landed_at < landed_at"
+    columns = ["response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"]
+    responses = feed.select(*columns).dropDuplicates(["response_id"])
+    late = count_overtakers(
+        responses, ["endpoint", "competition_code", "page"], "response_id", "fetched_at", "landed_at", "newer_landed"
     )
-    return pairs.groupBy(
-        "response_id", "endpoint", "competition_code", "page", "fetched_at", "landed_at"
-    ).agg(F.count(F.lit(1)).alias("newer_landed"))
+    return late.select(*columns, "newer_landed")
 
 
 # DuckDB reference SQL over the landing table, registered as feed_responses.
