@@ -4,11 +4,15 @@ Each table projects unit vectors on eight random directions and decodes the
 result to the nearest point of the E8 lattice, the densest packing of cells in
 eight dimensions. A vector lives in its own cell and also probes the cells
 nearest to it; a pair that meets in any table is verified by its cosine.
+
+Equal vectors are merged before that and share their links, so copies cost no
+comparisons. Vectors are sent only to cells where some other one is met.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import combinations, product
 
 import numpy as np
@@ -25,6 +29,8 @@ SEED = 8
 # Vectors of a cell that one task compares with as many others; fuller cells are cut into blocks.
 BLOCK = 4096
 COMPARED_AT_ONCE = 256
+# Rows that a task holds at a time, on average; the number of tasks grows with the rows.
+ROWS_PER_TASK = 32_768
 
 
 def shortest_vectors() -> np.ndarray:
@@ -110,11 +116,11 @@ def count_links(
 ) -> list[np.ndarray]:
     """Links that a cell adds: rows (id, hub, n) with the number of links and a link towards the smallest id.
 
-    Both sides are (ids, unit vectors, cells). A pair can meet in several tables
+    Both sides are (ids, unit vectors, cells, copies); a link to a vector counts once for each copy. A pair can meet in several tables
     and cells. It counts in the first table where it meets, and there in the
     cell of the vector with the smaller id if that one is probed by the other.
     """
-    (a, x, cells_a), (b, y, cells_b), found = inhabitants, visitors, []
+    (a, x, cells_a, copies_a), (b, y, cells_b, copies_b), found = inhabitants, visitors, []
     for start in range(0, len(a), COMPARED_AT_ONCE):
         i, j = np.nonzero(x[start : start + COMPARED_AT_ONCE] @ y.T >= least_cosine)
         i += start
@@ -126,9 +132,10 @@ def count_links(
         earlier = (forward | backward)[:, :table].any(axis=1)
         counts = ~earlier & ((a[i] < b[j]) | ~backward[:, table])
         if counts.any():
-            first, second = a[i[counts]], b[j[counts]]
-            numbers = np.unique(np.concatenate([first, second]), return_counts=True)[1]
-            found.append(np.column_stack([_spanning_links(first, second), numbers]))
+            i, j = i[counts], j[counts]
+            at = np.unique(np.concatenate([a[i], b[j]]), return_inverse=True)[1]
+            numbers = np.bincount(at, np.concatenate([copies_b[j], copies_a[i]])).astype(np.int64)
+            found.append(np.column_stack([_spanning_links(a[i], b[j]), numbers]))
     return found
 
 
@@ -154,7 +161,9 @@ def near_duplicate_vectors(
                 if not len(units):
                     continue
                 cells = [of_one.ravel() for of_one in lattice_cells(units, TABLES, PROBES)]
-                yield alike[usable].assign(vector=[unit.tobytes() for unit in units], cells=cells)
+                values = [unit.tobytes() for unit in units]
+                digests = [blake2b(value, digest_size=16).digest() for value in values]
+                yield alike[usable].assign(vector=values, cells=cells, digest=digests)
 
     ids = vectors.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("bigint").alias("vec_id"))
     label, values = F.col(label_col).cast("string"), F.col(vector_col).cast("array<double>")
@@ -162,14 +171,24 @@ def near_duplicate_vectors(
     # The length is part of the label from here on.
     labelled = single.where("vector is not null").withColumn("label", F.concat("label", F.lit(":"), F.size("vector")))
     placed = checkpointed(
-        labelled.where("label is not null").mapInPandas(place, "vec_id bigint, label string, vector binary, cells array<int>")
+        labelled.where("label is not null").mapInPandas(
+            place, "vec_id bigint, label string, vector binary, cells array<int>, digest binary"
+        )
+    )
+    # One row per different vector, under the smallest id that has it.
+    same = ["label", "digest"]
+    unlike = checkpointed(
+        placed.groupBy(*same)
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first(F.struct("vector", "cells")).alias("v"))
+        .select(*same, "vec_id", "copies", "v.*")
     )
     # Position 0 of a table is the own cell, where a vector lives and probes; it only probes the others.
-    met = placed.select("*", F.posexplode("cells").alias("at", "cell")).withColumns(
+    met = unlike.select("label", "vec_id", F.posexplode("cells").alias("at", "cell")).withColumns(
         {"table": F.floor(F.col("at") / (1 + PROBES)).cast("int"), "lives": F.col("at") % (1 + PROBES) == 0}
     )
     key = ["label", "table", "cell"]
     sizes = met.groupBy(key).agg(F.count("*").alias("n"), F.max("lives").alias("lived")).where("lived and n > 1")
+    sizes = checkpointed(sizes.select(*key, "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     # Each block of inhabitants meets each block of visitors; who lives in a cell visits it too.
@@ -177,15 +196,18 @@ def near_duplicate_vectors(
     visits = F.transform(blocks, lambda other: F.struct(other.alias("i"), own.alias("j"), F.lit(False).alias("home")))
     sides = F.when(F.col("lives"), F.concat(lives, visits)).otherwise(visits)
     dealt = (
-        met.join(sizes.select(*key, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), key)
-        .select(*key, "vec_id", "vector", "cells", F.explode(sides).alias("side"))
-        .select("table", "vec_id", "vector", "cells", "side.home", F.xxhash64(*key, "side.i", "side.j").alias("meeting"))
+        met.join(sizes.drop("n"), key)
+        .select(*key, "vec_id", F.explode(sides).alias("side"))
+        .select("table", "vec_id", "side.home", F.xxhash64(*key, "side.i", "side.j").alias("meeting"))
+        .join(unlike.select("vec_id", "vector", "cells", "copies"), "vec_id")
     )
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_dealt = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows_dealt // ROWS_PER_TASK)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["meeting", "home"], ignore_index=True)
         ids, home, found = rows["vec_id"].to_numpy(), rows["home"].to_numpy(), [np.zeros((0, 3), np.int64)]
+        copies = rows["copies"].to_numpy()
         units = [np.frombuffer(vector) for vector in rows["vector"]]
         cells = np.stack(rows["cells"].to_numpy()).reshape(len(rows), TABLES, 1 + PROBES)
         cuts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
@@ -193,7 +215,7 @@ def near_duplicate_vectors(
             middle = end - int(home[start:end].sum())
             sides = (slice(start, middle), slice(middle, end))
             visitors, inhabitants = (
-                (ids[x], np.array(units[x]).reshape(-1, len(units[start])), cells[x]) for x in sides
+                (ids[x], np.array(units[x]).reshape(-1, len(units[start])), cells[x], copies[x]) for x in sides
             )
             found += count_links(inhabitants, visitors, int(rows["table"][start]), least_cosine)
         return pd.DataFrame(np.concatenate(found), columns=["vec_id", "hub", "n"])
@@ -205,7 +227,13 @@ def near_duplicate_vectors(
     )
     numbers = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     nodes = connected_components(found.select(F.col("vec_id").alias("a"), F.col("hub").alias("b")))
-    linked = numbers.join(nodes.withColumnRenamed("node", "vec_id"), "vec_id").withColumnRenamed("vec_id", "_id")
+    linked = unlike.join(numbers, "vec_id", "left").join(nodes.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    linked = linked.select(
+        *same,
+        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
+    linked = placed.select(F.col("vec_id").alias("_id"), *same).join(linked, same).drop(*same)
     every = vectors.select(F.col(id_col).cast("bigint").alias(id_col))
     return every.join(linked, F.col(id_col) == F.col("_id"), "left").select(
         id_col,
