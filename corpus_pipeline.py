@@ -2,7 +2,8 @@
 
 run() applies the stages in turn. Each stage works on all documents that the
 stage before it kept; its result is written to the cluster's shared folder and
-read again, so that a lost executor never costs more than one stage.
+read again, so that a lost executor never costs more than one stage. A stage's
+result is deleted once the next one is written, which leaves only the last.
 """
 
 from __future__ import annotations
@@ -50,10 +51,18 @@ STAGES = [
 ]
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table of sf_dir; returns what the last one does."""
     folder, docs = run_folder(spark, "corpus"), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            _delete(spark, f"{folder}/{before}")
+        docs, before = spark.read.parquet(f"{folder}/{name}"), name
     return docs

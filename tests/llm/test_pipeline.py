@@ -1,6 +1,7 @@
 """The corpus stages in a row over a small folder of tables (texts made up here)."""
 
 import os
+from urllib.parse import urlparse
 
 import corpus_pipeline
 
@@ -19,5 +20,8 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
-    packed = corpus_pipeline.run(spark, scratch).collect()
-    assert {row["doc_id"] for row in packed} == {1, 3}
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {row["doc_id"] for row in packed.collect()} == {1, 3}
+    last_stage = os.path.dirname(urlparse(packed.inputFiles()[0]).path)
+    stages = [name for name in os.listdir(os.path.dirname(last_stage)) if not name.startswith(".")]
+    assert stages == [os.path.basename(last_stage)]
