@@ -177,3 +177,19 @@ def test_second_load_of_the_same_responses_inserts_nothing(spark, scratch):
     loads = (ingest.load_matches, ingest.load_standings, ingest.load_scorers)
     assert [load(landed, wh).inserted for load in loads] == [1, 1, 0]
     assert [load(landed, wh).inserted for load in loads] == [0, 0, 0]
+
+
+def test_elements_of_one_landed_file_are_dealt_over_several_tasks(spark):
+    seasons = [{**envelope(), "matches": [match(i, "A", "B", 1, 0, None)] * 50} for i in range(40)]
+    rows = [row(i, "matches", body, "2024-08-20T00:00:00", code=f"C{i}") for i, body in enumerate(seasons)]
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1k")
+    spark.conf.set(least, "1k")
+    try:
+        verdicts = ingest.materialized_verdicts(feed(spark, rows).coalesce(1), "matches")
+        assert verdicts.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset(least)

@@ -67,8 +67,12 @@ def materialized_verdicts(feed: DataFrame, endpoint: str) -> DataFrame:
     evaluate them again for the rows it keeps. Materializing them once in the
     checkpoint folder lets every later step of a load (counts, rejections,
     the merge) read compact typed rows instead of parsing bodies again.
+
+    Landed files compress so well that one of their splits can hold millions of
+    elements. REBALANCE deals the typed rows over tasks of bounded size, the polls of a
+    competition together, so that no later task has to sort that many.
     """
-    return fl.load_verdicts(feed, endpoint).checkpoint(eager=True)
+    return fl.load_verdicts(feed, endpoint).hint("rebalance", "competition_code").checkpoint(eager=True)
 
 
 def _loadable(feed_or_verdicts: DataFrame, endpoint: str) -> DataFrame:
