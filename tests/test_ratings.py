@@ -64,3 +64,11 @@ def test_large_and_small_leagues_solve_the_same_equations(spark):
         owed[league, away] -= gap
     assert max(map(abs, owed.values())) < 1e-6
     assert team_ratings(staged(spark, [])).collect() == []
+
+
+def test_groups_of_a_large_cup_are_solved_apart(spark, monkeypatch):
+    """A cup has more teams than one task solves, but none of its groups has."""
+    monkeypatch.setattr("touchline.operators.ratings._ratings_by_steps", None)
+    rows = [("Cup", "2024", f"A{i}", f"B{i}", 2 * i, 0, "FINISHED") for i in range(5)]
+    found = ratings(team_ratings(staged(spark, rows), teams_per_task=3))
+    assert found == {("Cup", "2024", f"{side}{i}"): (1, 100.0 + sign * i) for i in range(5) for side, sign in (("A", 1), ("B", -1))}

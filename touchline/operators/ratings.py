@@ -7,7 +7,9 @@ the solution of least length averages 0 over every set of teams linked by
 matches, and 100 is added to it.
 
 Matches are first summed up per pair of teams. Leagues of a bounded number of
-teams are then solved by one task each. Larger ones are solved together by
+teams are then solved by one task each. Larger ones, such as cups played in
+groups, are first split into their sets of linked teams, whose equations have
+nothing in common. Sets that are still too large are solved together by
 conjugate gradients, as joins and sums over pairs; started from 0, they arrive
 at the same solution of least length.
 """
@@ -16,9 +18,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.shared import connected_components
 from touchline.operators.form import finished
 
 AVERAGE = 100.0
@@ -74,7 +77,7 @@ def _solve_league(pairs: pd.DataFrame) -> pd.DataFrame:
 
 def _ratings_by_task(pairs: DataFrame) -> DataFrame:
     rows = pairs.select("league.*", "team", "opponent", "matches", "margin")
-    return rows.groupBy("competition", "season").applyInPandas(
+    return rows.groupBy("competition", "season", "linked").applyInPandas(
         _solve_league, "competition string, season string, team string, played bigint, rating double"
     )
 
@@ -109,7 +112,7 @@ def _ratings_by_steps(pairs: DataFrame, most_teams: int) -> DataFrame:
         ).checkpoint()
         lengths = moved.groupBy("league").agg(F.sum(F.col("left") ** 2).alias("_after"))
         if lengths.join(goal, "league").where("_after > goal").isEmpty():
-            return moved.select("league.*", "team", "played", (F.col("rating") + AVERAGE).alias("rating"))
+            return moved.select("league.competition", "league.season", "team", "played", (F.col("rating") + AVERAGE).alias("rating"))
         state = moved.join(lengths, "league").select(
             "league",
             "team",
@@ -121,13 +124,38 @@ def _ratings_by_steps(pairs: DataFrame, most_teams: int) -> DataFrame:
     raise ArithmeticError("ratings did not settle")
 
 
-def team_ratings(stg_matches: DataFrame, teams_per_task: int = TEAMS_PER_TASK) -> DataFrame:
-    """(competition, season, team, played, rating) for every team with a counted match."""
-    pairs = meetings(stg_matches).checkpoint()
+def _league(linked: Column) -> Column:
+    return F.struct("league.competition", "league.season", linked.cast("bigint").alias("linked"))
+
+
+def _split_by_links(pairs: DataFrame) -> DataFrame:
+    """pairs with every set of linked teams as a league of its own."""
+    teams = pairs.select("league", "team").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    opponents = teams.select("league", F.col("team").alias("opponent"), F.col("node").alias("b"))
+    links = pairs.join(teams, ["league", "team"]).join(opponents, ["league", "opponent"])
+    sets = teams.join(connected_components(links.select(F.col("node").alias("a"), "b")), "node")
+    return pairs.join(sets.select("league", "team", "component"), ["league", "team"]).select(
+        _league(F.col("component")).alias("league"), "team", "opponent", "matches", "margin"
+    )
+
+
+def _large(pairs: DataFrame, teams_per_task: int) -> tuple[DataFrame, int]:
+    """Leagues with more teams than one task solves, and the most teams that one of them has."""
     teams = pairs.select("league", "team").distinct().groupBy("league").agg(F.count("*").alias("teams"))
     large = teams.where(F.col("teams") > teams_per_task).checkpoint()
-    most_teams = large.agg(F.max("teams")).first()[0]
+    return large, large.agg(F.max("teams")).first()[0] or 0
+
+
+def team_ratings(stg_matches: DataFrame, teams_per_task: int = TEAMS_PER_TASK) -> DataFrame:
+    """(competition, season, team, played, rating) for every team with a counted match."""
+    pairs = meetings(stg_matches).withColumn("league", _league(F.lit(None))).checkpoint()
+    large, most_teams = _large(pairs, teams_per_task)
+    if not most_teams:
+        return _ratings_by_task(pairs)
+    split = _split_by_links(pairs.join(large, "league", "left_semi")).checkpoint()
+    pairs = pairs.join(large, "league", "left_anti").unionByName(split)
+    large, most_teams = _large(split, teams_per_task)
     if not most_teams:
         return _ratings_by_task(pairs)
-    by_steps = _ratings_by_steps(pairs.join(large, "league", "left_semi").checkpoint(), most_teams)
+    by_steps = _ratings_by_steps(split.join(large, "league", "left_semi").checkpoint(), most_teams)
     return _ratings_by_task(pairs.join(large, "league", "left_anti")).unionByName(by_steps)
