@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from touchline import schemas
-from touchline.operators import form, staging, standings
+from touchline.operators import form, results, staging, standings
 
 LOADED = datetime(2024, 9, 1)
 
@@ -124,3 +124,10 @@ def test_stage_matches_date_does_not_move_with_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(stg.match_date) == "2024-09-08"
+
+
+def test_matchday_tables_are_not_grouped_once_spread_over_matchdays(spark):
+    """A group of a large cup's teams times its matchdays would have to fit one task."""
+    matches = staging.stg_matches(spark.createDataFrame([], schemas.RAW_MATCHES))
+    plan = results.tables_by_matchday(matches)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" not in plan[: plan.index("Generate explode")]

@@ -54,8 +54,8 @@ def league_tables_from_results(stg_matches: DataFrame) -> DataFrame:
 def tables_by_matchday(stg_matches: DataFrame) -> DataFrame:
     """The league table after every matchday, with the places each team gained since the one before.
 
-    Matches are first summed per team and matchday; a team then has a row for
-    each matchday of its season from its first match on, played or not.
+    Matches are first summed per team and matchday. A team's totals then hold on
+    every matchday of its season until it plays again.
     """
     league = ["competition", "season"]
     scored = finished(stg_matches).where("home_score is not null and away_score is not null and match_day is not null")
@@ -67,18 +67,17 @@ def tables_by_matchday(stg_matches: DataFrame) -> DataFrame:
         F.sum("points_earned").cast("bigint").alias("points"),
     )
     sums = ("played", "goals_for", "goals_against", "points")
+    by_team = Window.partitionBy(*SEASON_KEY).orderBy("match_day")
+    totals = per_day.withColumns({c: F.sum(c).over(by_team) for c in sums} | {"next": F.lead("match_day").over(by_team)})
     days = scored.groupBy(*league).agg(F.collect_set("match_day").alias("days"))
     days = days.withColumnsRenamed({"competition": "_competition", "season": "_season"})
     same_league = F.col("competition").eqNullSafe(F.col("_competition")) & F.col("season").eqNullSafe(F.col("_season"))
-    teams = per_day.groupBy(*SEASON_KEY).agg(F.min("match_day").alias("first")).join(days, same_league)
-    idle = teams.select(*SEASON_KEY, "first", F.explode("days").alias("match_day")).where("match_day >= first")
-    grid = per_day.unionByName(idle.select(*SEASON_KEY, "match_day", *[F.lit(0).cast("bigint").alias(c) for c in sums]))
-    by_team = Window.partitionBy(*SEASON_KEY).orderBy("match_day")
-    table = (
-        grid.groupBy(*SEASON_KEY, "match_day")
-        .agg(*[F.sum(c).alias(c) for c in sums])
-        .withColumns({c: F.sum(c).over(by_team) for c in sums})
-        .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    until_next = F.filter("days", lambda d: (d >= F.col("match_day")) & (F.col("next").isNull() | (d < F.col("next"))))
+    table = totals.join(days, same_league).select(
+        *SEASON_KEY,
+        F.explode(until_next).alias("match_day"),
+        *sums,
+        (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
     )
     ranked = rank_desc(table, ("points", "goal_difference"), (*league, "match_day"))
     return ranked.select(
