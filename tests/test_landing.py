@@ -122,3 +122,10 @@ def test_date_without_a_time_has_no_offset(spark):
     texts = spark.createDataFrame([("2024-08-17",), ("2024-08-17T16:30:00+02:00",)], "t string")
     got = [str(r[0]) for r in texts.select(utc_instant(texts.t)).collect()]
     assert got == ["2024-08-17 00:00:00", "2024-08-17 14:30:00"]
+
+
+def test_a_load_reads_each_body_into_typed_rows_only(spark):
+    """Taking the reply and its elements out as VARIANTs copies every body."""
+    rows = feed(spark, [row(1, "matches", _matches_body(match(1, "A", "B", 1, 1, None)), "2024-09-01T00:00:00")])
+    types = fl.typed_replies(rows, "matches", "struct<id: bigint>").select("records", "reason").collect()
+    assert [([r.id for r in t.records], t.reason) for t in types] == [([1], None)]
