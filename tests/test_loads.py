@@ -193,3 +193,18 @@ def test_elements_of_one_landed_file_are_dealt_over_several_tasks(spark):
     finally:
         spark.conf.set(size, before)
         spark.conf.unset(least)
+
+
+def test_a_late_file_rewrites_only_the_load_that_it_corrects(spark, scratch):
+    wh = _warehouse(spark, scratch)
+
+    def load(response, mid, score, fetched):
+        body = _matches(match(mid, "A", "B", score, 0, None))
+        ingest.load_matches(feed(spark, [row(response, "matches", body, fetched)]), wh, correct_late=True)
+        return set(wh._folders("raw_matches"))
+
+    first = load(2, 1, 2, "2024-08-22T00:00:00")
+    both = load(3, 2, 3, "2024-08-23T00:00:00")
+    corrected = load(1, 1, 1, "2024-08-21T00:00:00")
+    assert both - first <= corrected and not first & corrected
+    assert _sorted(wh.raw("raw_matches"), "match_id", "home_score") == [(1, 1), (2, 3)]
