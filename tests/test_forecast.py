@@ -76,3 +76,29 @@ def test_blocks_of_matches_add_up(spark, monkeypatch):
     # All expect one goal a match: a draw has a chance of 0.3085.
     assert got["League", "2024", "C"][2] == pytest.approx(8 * (3 - 0.3085) / 2, abs=0.2)
     assert sum(row[4] for row in got.values()) == pytest.approx(1, abs=0.1)
+
+
+def test_a_large_cup_is_dealt_to_few_tasks(spark, monkeypatch):
+    """However many teams there are, the runs are shared out to at most SPANS tasks, which see each match once."""
+    monkeypatch.setattr(forecast, "RANKED_AT_ONCE", 1_000)
+    pairs = [(f"H{i}", f"A{i}") for i in range(20)]
+    rows = [("Cup", "2024", h, a, 1, 1, "FINISHED") for h, a in pairs] + [("Cup", "2024", h, a, None, None, "TIMED") for h, a in pairs]
+    matches = [(i, i, c, s, 1, status, h, a, hs, as_, None, None) for i, (c, s, h, a, hs, as_, status) in enumerate(rows)]
+    counted = forecast.current_matches(spark.createDataFrame(matches, schemas.RAW_MATCHES)).selectExpr("*", "status = 'TIMED' as open")
+    assert {row.spans for row in forecast.team_records(counted).collect()} == {48}
+    got = played(spark, rows)
+    assert len(got) == 40
+    # One goal a match is expected of all, and the margin of its last match ranks a team.
+    goals = [exp(-1) / factorial(n) for n in range(20)]
+    margins = [sum(p * q for p, q in zip(goals[max(m, 0) :], goals[max(-m, 0) :])) for m in range(-19, 20)]
+    equal, draw = sum(p * p for p in margins), margins[19]
+    position = 1 + 38 * (1 - equal) / 2 + (1 - draw) / 2
+    assert all(row[2] == pytest.approx(1 + 3 * (1 - draw) / 2 + draw, abs=0.06) for row in got.values())
+    assert all(row[3] == pytest.approx(position, rel=0.03) for row in got.values())
+
+
+def test_many_goals_are_drawn_one_by_one(spark):
+    rows = [("Cup", "2024", "A", "B", 400, 100, "FINISHED"), ("Cup", "2024", "B", "A", None, None, "TIMED")]
+    got = played(spark, rows)
+    # A expects 640 goals and B 40, so A wins again.
+    assert got == {("Cup", "2024", "A"): (3, 1, 6.0, 1.0, 1.0), ("Cup", "2024", "B"): (0, 1, 0.0, 2.0, 0.0)}

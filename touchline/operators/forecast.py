@@ -1,11 +1,11 @@
 """Forecast of how each competition's current season ends, by playing its open matches many times.
 
 Goals are Poisson numbers whose means come from what both teams scored and
-conceded so far. Open matches are dealt in blocks of bounded size; a block is
-played RUNS times by one task, which returns what each team gains in each run.
-The final tables are then ranked by tasks that hold all teams of a competition
-but only a span of the runs, the shorter the larger the competition is. A cup
-with very many teams is therefore spread like many small leagues.
+conceded so far. A task plays the open matches of whole competitions and ranks
+each final table at once, so that only sums over the runs leave it. A large
+competition is dealt to several tasks, each of which plays it in a span of the
+runs. There are at most SPANS of them, so the work grows in proportion to the
+matches; a task needs some 200 bytes for each open match of its competition.
 """
 
 from __future__ import annotations
@@ -22,10 +22,17 @@ OPEN_STATUSES = ("SCHEDULED", "TIMED", "IN_PLAY", "PAUSED", "SUSPENDED", "POSTPO
 # With 10,000 runs the error of a title chance has a standard deviation of at most 0.005.
 RUNS = 10_000
 SEED = 11
-# Open matches that one task plays; its tables then take at most 40 MB.
-BLOCK = 256
-# Table rows times runs that one task ranks, at 8 bytes each.
+# Open matches whose results are drawn together, few enough for a processor's cache.
+BLOCK = 1024
+# Table rows times runs that one task ranks, unless the runs then make more than SPANS spans.
 RANKED_AT_ONCE = 4_000_000
+SPANS = 48
+# Matches and teams times runs that a task holds at once, at some 20 bytes each.
+HELD_AT_ONCE = 1_000_000
+# A match's margins share out this many equal chances.
+CHANCES = 2**15
+# Goals of larger means are drawn one by one.
+TABLED_MEAN = 30
 # A place in a table as one number: points count this much, then goal difference decides.
 POINT = 2**32
 
@@ -59,18 +66,17 @@ def _side(team: str, scored: str, conceded: str) -> Column:
 
 
 def team_records(counted: DataFrame) -> DataFrame:
-    """One row per league and team: points so far, open matches, and goals scored and conceded per result."""
+    """One row per league and team: points so far, open matches, and goals scored and conceded per result.
+
+    number is the team's own, and spans the number of tasks that share out the runs of its league.
+    """
     sides = F.array(_side("home_team", "home_score", "away_score"), _side("away_team", "away_score", "home_score"))
     sums = ("scored", "conceded", "points", "open_matches", "results")
     teams = counted.select("league", F.inline(sides)).groupBy("league", "team").agg(*[F.sum(c).alias(c) for c in sums])
     overall = teams.groupBy("league").agg(
         F.try_divide(F.sum("scored"), F.sum("results")).alias("average"),
         F.count("*").alias("teams"),
-        F.sum("open_matches").alias("open_sides"),
     )
-    # A block gives one row for each of its teams, at most two for each match.
-    blocks = F.ceil(F.col("open_sides") / (2 * BLOCK))
-    table_rows = F.col("teams") + F.least(F.col("open_sides"), blocks * F.col("teams"))
     return teams.join(overall, "league").select(
         "league",
         "team",
@@ -80,52 +86,96 @@ def team_records(counted: DataFrame) -> DataFrame:
         "average",
         F.coalesce(F.try_divide("scored", "results"), "average").alias("attack"),
         F.coalesce(F.try_divide("conceded", "results"), "average").alias("defence"),
-        blocks.cast("int").alias("blocks"),
-        F.least(F.ceil(table_rows * RUNS / RANKED_AT_ONCE), F.lit(RUNS)).cast("int").alias("spans"),
-    )
-
-
-def _play(matches: pd.DataFrame) -> pd.DataFrame:
-    """What each team gains from a block of matches, in every run."""
-    matches = matches.sort_values("match_id")  # the same numbers if the task runs again
-    first, draw = matches.iloc[0], np.random.default_rng([SEED, int(matches["block"].iloc[0])])
-    teams, at = np.unique(np.concatenate([matches["home_team"], matches["away_team"]]), return_inverse=True)
-    gains = np.zeros((len(teams), RUNS), np.int64)
-    means = zip(at, at[len(matches) :], matches["home_mean"], matches["away_mean"])
-    for home, away, home_mean, away_mean in means:
-        margin = draw.poisson(home_mean, RUNS) - draw.poisson(away_mean, RUNS)
-        gains[home] += np.where(margin > 0, 3, margin == 0) * POINT + margin
-        gains[away] += np.where(margin < 0, 3, margin == 0) * POINT - margin
-    spans = np.array_split(gains, first["spans"], axis=1)
-    return pd.DataFrame(
-        [(first["competition"], first["season"], span, team, gain) for span, part in enumerate(spans) for team, gain in zip(teams, part)],
-        columns=["competition", "season", "span", "team", "gains"],
+        F.monotonically_increasing_id().alias("number"),
+        F.least(F.ceil(F.col("teams") * RUNS / RANKED_AT_ONCE), F.lit(SPANS)).cast("int").alias("spans"),
     )
 
 
-def _rank(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sums over a span of runs: points, positions and titles of each team."""
-    teams, at = np.unique(rows["team"], return_inverse=True)
-    # What a team has now is a single number that holds in every run.
-    tables = np.zeros((len(teams), rows["gains"].map(len).max()), np.int64)
-    for team, gains in zip(at, rows["gains"]):
-        tables[team] += gains
-    positions, titles = np.zeros(len(teams), np.int64), np.zeros(len(teams), np.int64)
-    for table in tables.T:
-        position = len(teams) + 1 - np.searchsorted(np.sort(table), table, side="right")
-        positions += position
-        titles += position == 1
-    return pd.DataFrame(
-        {
-            "competition": rows["competition"].iloc[0],
-            "season": rows["season"].iloc[0],
-            "team": teams,
-            "runs": tables.shape[1],
-            "final_points": ((tables + POINT // 2) // POINT).sum(axis=1),
-            "positions": positions,
-            "titles": titles,
-        }
-    )
+def _goal_chances(means: np.ndarray, most: int) -> np.ndarray:
+    """Chances of 0 to `most` goals, one column for each mean."""
+    chances = np.empty((most + 1, len(means)))
+    chances[0] = np.exp(-means)
+    for goals in range(1, most + 1):
+        chances[goals] = chances[goals - 1] * means / goals
+    return chances
+
+
+class _Block:
+    """Open matches whose margins are drawn together."""
+
+    def __init__(self, draw: np.random.Generator, home_means: np.ndarray, away_means: np.ndarray):
+        self.draw, self.means = draw, (home_means, away_means)
+        highest = max(home_means.max(), away_means.max())
+        self.limits = None
+        if highest <= TABLED_MEAN:
+            most = int(highest + 7 * highest**0.5 + 7)
+            home, away = _goal_chances(home_means, most), _goal_chances(away_means, most)
+            margins = np.zeros((2 * most + 1, len(home_means)))  # from -most to most
+            for goals in range(most + 1):
+                margins[goals : goals + most + 1] += home[goals] * away[::-1]
+            # Rounded up or down at random, so that rare margins keep their chances.
+            limits = np.floor(np.cumsum(margins, axis=0)[:-1] * CHANCES + draw.random(len(home_means))).astype(np.uint16)
+            never = int((limits == 0).all(axis=1).sum())
+            self.lowest = never - most
+            self.limits = limits[never:][(limits[never:] < CHANCES).any(axis=1), :, None]
+
+    def margins(self, runs: int) -> np.ndarray:
+        """The home team's goals less the away team's, by match and run."""
+        shape = len(self.means[0]), runs
+        if self.limits is None:
+            home, away = (self.draw.poisson(means[:, None], shape) for means in self.means)
+            return home - away
+        size = shape[0] * runs
+        drawn = self.draw.integers(0, 2**64, size // 4 + 1, dtype=np.uint64).view(np.uint16)[:size].reshape(shape) % CHANCES
+        found = np.full(shape, self.lowest, np.int8)
+        for limit in self.limits:
+            found += (drawn >= limit).view(np.int8)
+        return found
+
+
+def _place(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of positions and number of first places of each team (column) over all runs (rows)."""
+    teams = tables.shape[1]
+    order = np.argsort(-tables, axis=1)
+    ranked = np.take_along_axis(tables, order, axis=1)
+    positions = np.ones(tables.shape, np.int64)
+    positions[:, 1:] = np.where(ranked[:, 1:] != ranked[:, :-1], np.arange(2, teams + 1), 1)
+    np.maximum.accumulate(positions, axis=1, out=positions)  # teams that tie share the first one's position
+    return np.bincount(order.ravel(), positions.ravel(), teams), np.bincount(order[positions == 1], minlength=teams)
+
+
+def _finish(rows: pd.DataFrame, block: int) -> pd.DataFrame:
+    """Sums over a span of runs of a league: points, positions and titles of each team.
+
+    Rows with an opponent are open matches, the others what each team has now.
+    """
+    span, spans = int(rows["span"].iloc[0]), int(rows["spans"].iloc[0])
+    draw, runs = np.random.default_rng([SEED, span]), len(range(span, RUNS, spans))
+    now = rows[rows["opponent"] < 0].sort_values("team")
+    matches = rows[rows["opponent"] >= 0].sort_values("match_id")  # the same numbers if the task runs again
+    teams = now["team"].to_numpy()
+    sides = np.searchsorted(teams, np.concatenate([matches["team"], matches["opponent"]]))
+    by_team = np.argsort(sides, kind="stable")
+    playing, starts = np.unique(sides[by_team], return_index=True)
+    means = matches["mean"].to_numpy(), matches["opponent_mean"].to_numpy()
+    blocks = [_Block(draw, *(mean[at : at + block] for mean in means)) for at in range(0, len(matches), block)]
+    final_points, positions, titles = (np.zeros(len(teams), np.int64) for _ in range(3))
+    at_once = max(HELD_AT_ONCE // len(rows), 8)
+    for first in range(0, runs, at_once):
+        count = min(at_once, runs - first)
+        points = np.repeat(now["points"].to_numpy()[:, None], count, axis=1)
+        difference = np.repeat(now["goal_difference"].to_numpy()[:, None], count, axis=1)
+        if blocks:
+            margins = np.concatenate([b.margins(count) for b in blocks])
+            margins = np.concatenate([margins, -margins])[by_team]
+            earned = (margins > 0).view(np.int8) * np.int8(3) + (margins == 0).view(np.int8)
+            points[playing] += np.add.reduceat(earned, starts, axis=0, dtype=np.int32)
+            difference[playing] += np.add.reduceat(margins, starts, axis=0, dtype=np.int64)
+        final_points += points.sum(axis=1)
+        placed = _place(np.ascontiguousarray((points * POINT + difference).T))
+        positions += placed[0].astype(np.int64)
+        titles += placed[1]
+    return pd.DataFrame({"number": teams, "runs": runs, "final_points": final_points, "positions": positions, "titles": titles})
 
 
 def season_forecast(matches: DataFrame) -> DataFrame:
@@ -144,14 +194,17 @@ def season_forecast(matches: DataFrame) -> DataFrame:
     teams = team_records(counted).checkpoint()
 
     def rated(side: str) -> DataFrame:
-        return teams.select(
-            "league", F.col("team").alias(f"{side}_team"), F.col("attack").alias(f"{side}_attack"), F.col("defence").alias(f"{side}_defence")
-        )
+        columns = ("number", "attack", "defence")
+        return teams.select("league", F.col("team").alias(f"{side}_team"), *[F.col(c).alias(f"{side}_{c}") for c in columns])
 
     def mean(attack: str, defence: str) -> Column:
         return F.greatest(F.coalesce(F.try_divide(F.col(attack) * F.col(defence), F.col("average")), F.lit(0.0)), F.lit(0.0))
 
-    leagues = teams.select("league", "average", "blocks", "spans").distinct()
+    # A league goes by the number of one of its teams.
+    leagues = teams.groupBy("league").agg(
+        F.min("number").alias("league_number"), F.first("average").alias("average"), F.first("spans").alias("spans")
+    )
+    none = F.lit(0).cast("bigint")
     to_play = (
         counted.where("open")
         .select("league", "match_id", "home_team", "away_team")
@@ -159,35 +212,44 @@ def season_forecast(matches: DataFrame) -> DataFrame:
         .join(rated("away"), ["league", "away_team"])
         .join(leagues, "league")
         .select(
-            "league.*",
-            "match_id",
-            "home_team",
-            "away_team",
-            mean("home_attack", "away_defence").alias("home_mean"),
-            mean("away_attack", "home_defence").alias("away_mean"),
-            F.pmod(F.xxhash64("match_id"), F.col("blocks")).alias("block"),
+            "league_number",
             "spans",
+            F.col("home_number").alias("team"),
+            F.col("away_number").alias("opponent"),
+            "match_id",
+            mean("home_attack", "away_defence").alias("mean"),
+            mean("away_attack", "home_defence").alias("opponent_mean"),
+            none.alias("points"),
+            none.alias("goal_difference"),
         )
     )
+    now = teams.join(leagues.select("league", "league_number"), "league").select(
+        "league_number",
+        "spans",
+        F.col("number").alias("team"),
+        F.lit(-1).cast("bigint").alias("opponent"),
+        none.alias("match_id"),
+        F.lit(0.0).alias("mean"),
+        F.lit(0.0).alias("opponent_mean"),
+        "points",
+        "goal_difference",
+    )
+    block = BLOCK
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        return _finish(rows, block)
+
     # A few bytes cost much work here, so the tasks must not be merged by their size.
     tasks = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table_rows = "competition string, season string, span int, team string, gains array<bigint>"
-    played = to_play.repartition(tasks, *LEAGUE, "block").groupBy(*LEAGUE, "block").applyInPandas(_play, table_rows)
-    now = teams.select(
-        "league.*",
-        F.explode(F.sequence(F.lit(0), F.col("spans") - 1)).alias("span"),
-        "team",
-        F.array(F.col("points") * POINT + F.col("goal_difference")).alias("gains"),
-    )
-    ranked = now.unionByName(played).repartition(tasks, *LEAGUE, "span").groupBy(*LEAGUE, "span").applyInPandas(
-        _rank,
-        "competition string, season string, team string, runs bigint, final_points bigint, positions bigint, titles bigint",
+    dealt = to_play.unionByName(now).withColumn("span", F.explode(F.sequence(F.lit(0), F.col("spans") - 1)))
+    finished_runs = dealt.repartition(tasks, "league_number", "span").groupBy("league_number", "span").applyInPandas(
+        finish, "number bigint, runs bigint, final_points bigint, positions bigint, titles bigint"
     )
-    forecast = ranked.groupBy(F.struct(*LEAGUE).alias("league"), "team").agg(
+    forecast = finished_runs.groupBy("number").agg(
         *[(F.sum(total) / F.sum("runs")).alias(name) for total, name in (
             ("final_points", "expected_points"), ("positions", "expected_position"), ("titles", "title_chance")
         )]
     )
-    return teams.select("league", "team", "points", "open_matches").join(forecast, ["league", "team"]).select(
+    return teams.join(forecast, "number").select(
         "league.*", "team", "points", "open_matches", "expected_points", "expected_position", "title_chance"
     )
