@@ -3,7 +3,9 @@
 import os
 
 from feeds import envelope, feed, match, row, standing
+from touchline.operators import merge
 from touchline.plans.compaction import compact
+from touchline.plans.ingest import match_batch
 from touchline.sources.landing import read_feed
 
 
@@ -34,3 +36,19 @@ def test_only_first_and_latest_sightings_and_winning_rows_are_needed(spark, scra
     assert kept == {landed[0], landed[2], landed[5]}
     again = compact(read_feed(spark, folder), os.path.join(scratch, "again"))
     assert {(r.response_id, r.needed_records) for r in again.collect()} == needed
+
+
+def test_one_aggregation_gives_the_first_and_the_latest_sighting(spark):
+    unplayed = match(1, "A", "B", None, None, "2024-08-30T14:00:00Z", status="SCHEDULED")
+    played = match(1, "A", "B", 2, 1, "2024-08-30T14:00:00Z")
+    landed = [
+        row(5, "matches", _matches(played, match(2, "C", "D", 0, 0, "2024-08-30T14:00:00Z")), "2024-09-02T00:00:00"),
+        row(4, "matches", _matches(unplayed, unplayed), "2024-08-20T00:00:00"),
+        row(3, "matches", _matches(match(None, "A", "B", 0, 0, "2024-08-30T14:00:00Z")), "2024-08-01T00:00:00"),
+    ]
+    rows = match_batch(feed(spark, landed))
+    both = merge.first_and_latest_sightings(rows)
+    for name, single in (("first", merge.first_sightings(rows)), ("latest", merge.latest_sightings(rows))):
+        picked = both.select("match_id", f"{name}.*").select(*single.columns)
+        assert sorted(picked.collect(), key=lambda r: r.match_id) == sorted(single.collect(), key=lambda r: r.match_id)
+    assert {r.match_id: (r.first.position, r.latest.home_score) for r in both.collect()} == {1: (0, 2), 2: (1, 0)}

@@ -50,6 +50,14 @@ def latest_sightings(match_rows: DataFrame) -> DataFrame:
     return _pick(rows, ["match_id"], MATCH_VALUES, SIGHTING_ORDER, latest=True)
 
 
+def first_and_latest_sightings(match_rows: DataFrame) -> DataFrame:
+    """One row per non-NULL match id with its first and latest sighting as structs, chosen in one aggregation."""
+    carried = F.struct(*[c for c in (*MATCH_VALUES, *SIGHTING_ORDER) if c != "match_id"])
+    order = F.struct(*SIGHTING_ORDER)
+    rows = match_rows.where(F.col("match_id").isNotNull())
+    return rows.groupBy("match_id").agg(F.min_by(carried, order).alias("first"), F.max_by(carried, order).alias("latest"))
+
+
 def latest_snapshot(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key (NULL parts grouped together): the values of the latest fetch."""
     return _pick(rows, key, values, ("fetched_at", "response_id"), latest=True)

@@ -18,15 +18,17 @@ from touchline.plans import ingest
 from touchline.session import checkpoint_root
 from touchline.sources.landing import one_copy, read_feed
 
+# Needed response ids that may be broadcast, about 50 MB.
+BROADCAST_IDS = 1_000_000
+
 
 class LandingsDiffer(RuntimeError):
     """The compacted responses rebuild other tables than all responses do."""
 
 
 def _chosen(verdicts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The sightings and rows that loads of all responses would store, by the table that takes them."""
-    matches = ingest.match_batch(verdicts["matches"])
-    chosen = {"first": merge.first_sightings(matches), "latest": merge.latest_sightings(matches)}
+    """The sightings and rows that loads of all responses would store, by endpoint."""
+    chosen = {"matches": merge.first_and_latest_sightings(ingest.match_batch(verdicts["matches"]))}
     for endpoint, (_, key, values, _) in ingest.SNAPSHOTS.items():
         chosen[endpoint] = merge.latest_snapshot(ingest.snapshot_batch(verdicts[endpoint], endpoint), key, values)
     return chosen
@@ -48,16 +50,20 @@ def compact(feed: DataFrame, folder: str) -> DataFrame:
     spark = feed.sparkSession
     checkpoint_root(spark)
     verdicts = {endpoint: ingest.materialized_verdicts(feed, endpoint) for endpoint in schemas.ENDPOINTS}
-    chosen = _chosen(verdicts)
-    sightings = chosen["first"].select("match_id", "response_id").union(chosen["latest"].select("match_id", "response_id"))
-    uses = [sightings.distinct(), *(chosen[endpoint] for endpoint in ingest.SNAPSHOTS)]
+    # Both the needed responses and the comparison below read the chosen rows.
+    chosen = {endpoint: rows.checkpoint() for endpoint, rows in _chosen(verdicts).items()}
+    both = F.array_distinct(F.array("first.response_id", "latest.response_id"))
+    sightings = chosen["matches"].select(F.explode(both).alias("response_id"))
+    uses = [sightings, *(chosen[endpoint].select("response_id") for endpoint in ingest.SNAPSHOTS)]
     needed = (
-        reduce(DataFrame.union, [rows.select("response_id") for rows in uses])
+        reduce(DataFrame.union, uses)
         .groupBy("response_id")
         .agg(F.count("*").alias("needed_records"))
         .checkpoint()
     )
-    one_copy(feed).join(needed, "response_id", "left_semi").select(*feed.columns).write.parquet(folder)
+    # The bodies of all landings are shuffled only if the needed ids are too many to broadcast.
+    wanted = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+    one_copy(feed).join(wanted, "response_id", "left_semi").select(*feed.columns).write.parquet(folder)
     written = read_feed(spark, folder)
     rebuilt = _chosen({endpoint: ingest.materialized_verdicts(written, endpoint) for endpoint in schemas.ENDPOINTS})
     differ = [name for name, rows in chosen.items() if _fingerprint(rows) != _fingerprint(rebuilt[name])]
