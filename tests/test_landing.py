@@ -57,6 +57,16 @@ def test_absent_key_is_told_apart_from_null(spark):
     assert verdict.first().load_reason == "missing_field"
 
 
+def test_null_and_mistyped_scores_load_as_null(spark):
+    body = _matches_body(
+        match(10, "A", "B", None, None, "2024-08-17T14:00:00Z", status="SCHEDULED"),
+        match(11, None, "B", "n/a", 3, "2024-08-18T14:00:00Z"),
+    )
+    verdict = fl.load_verdicts(feed(spark, [row(1, "matches", body, "2024-08-20T00:00:00")]), "matches").first()
+    assert verdict.load_reason is None
+    assert [(x.home_team, x.home_score, x.away_score) for x in verdict["items"]] == [("A", None, None), (None, None, 3)]
+
+
 def test_only_first_standings_table_and_duplicates(spark):
     total = [standing("A", 1, 3, 3, 0, 0, 8, 2, 9), standing("B", 2, 3, 1, 2, 0, 5, 3, 5)]
     home = [standing("A", 1, 2, 2, 0, 0, 5, 1, 6)]
