@@ -3,7 +3,10 @@
 import os
 
 from feeds import envelope, feed, match, row, scorer, standing
+from pyspark.sql import functions as F
+
 from touchline import schemas
+from touchline.operators import merge
 from touchline.plans import ingest
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.ingest import run_ingest
@@ -208,3 +211,24 @@ def test_a_late_file_rewrites_only_the_load_that_it_corrects(spark, scratch):
     corrected = load(1, 1, 1, "2024-08-21T00:00:00")
     assert both - first <= corrected and not first & corrected
     assert _sorted(wh.raw("raw_matches"), "match_id", "home_score") == [(1, 1), (2, 3)]
+
+
+def test_a_small_snapshot_batch_does_not_shuffle_the_stored_table(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    goals = {**envelope(), "scorers": [scorer("Ivar Lund", "Norvik", 4), scorer("Odd Berg", "Tolm", 2)]}
+    ingest.load_scorers(feed(spark, [row(1, "scorers", goals, "2024-09-01T00:00:00")]), wh)
+    _, key, values, _ = ingest.SNAPSHOTS["scorers"]
+    stored = wh.read("raw_scorers")
+    latest = stored.where("player_name = 'Odd Berg'").withColumns({"fetched_at": F.col("source_fetched_at"), "response_id": F.lit(2)})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
+    try:
+        concerned = merge.with_keys_of(stored, latest, key)
+        plan = merge.stored_snapshot_plan(latest, concerned, key).checkpoint()
+        merged = merge.merged_snapshot(plan, stored, key, values, few=True)
+        for rows in (concerned, merged):
+            assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert _sorted(concerned, "player_name") == [("Odd Berg",)]
+    assert _sorted(merged, "player_name", "source_response_id") == [("Ivar Lund", 1), ("Odd Berg", 2)]

@@ -27,6 +27,8 @@ SIGHTING_ORDER = ("fetched_at", "response_id", "position")
 MATCH_VALUES = [f.name for f in schemas.MATCH_COLUMNS]
 STANDING_VALUES = [f.name for f in schemas.STANDING_COLUMNS]
 SCORER_VALUES = [f.name for f in schemas.SCORER_COLUMNS]
+# Keys of a batch that may be broadcast, at most about 50 MB.
+BROADCAST_KEYS = 250_000
 
 
 def _pick(rows: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str], latest: bool) -> DataFrame:
@@ -111,7 +113,22 @@ def snapshot_plan(
     ('insert' or 'update') and applies: False when the stored row already
     holds a newer fetch (an incremental load must not roll it back).
     """
-    latest = latest_snapshot(batch, key, values)
+    return stored_snapshot_plan(latest_snapshot(batch, key, values), stored, key)
+
+
+def _same_key(key: Sequence[str], prefix: str) -> Column:
+    """Whether a stored row has the key whose columns are named with the prefix; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in key])
+
+
+def with_keys_of(stored: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with a few rows, found without a shuffle of the stored table."""
+    keys = few.select(*[F.col(c).alias(f"_f_{c}") for c in key])
+    return stored.join(F.broadcast(keys), _same_key(key, "_f_"), "left_semi")
+
+
+def stored_snapshot_plan(latest: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As snapshot_plan, for a batch that has one row per key already."""
     # Should a key be stored twice, the upsert leaves one row of it.
     source = F.struct("source_fetched_at", "source_response_id", "id")
     target = (
@@ -146,20 +163,23 @@ def merged_snapshot(
     key: Sequence[str],
     values: Sequence[str],
     loaded_at: Column | None = None,
+    few: bool = False,
 ) -> DataFrame:
     """The affected seasons of the snapshot table after the upsert, in warehouse columns.
 
     Stored rows of those seasons that no applied batch row replaces are kept
     as they are; applied rows keep the stored id on update and get a new id
-    on insert.
+    on insert. With few, the plan's keys are broadcast, so that a small batch
+    doesn't shuffle the stored rows to find those it replaces.
     """
     stored = with_lineage(stored)
     applied = plan.where("applies")
     seasons = applied.select("season").distinct()
-    affected = stored.join(seasons, stored["season"].eqNullSafe(seasons["season"]), "left_semi")
     keys = applied.select(*[F.col(c).alias(f"_a_{c}") for c in key])
-    replaced = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in key])
-    kept = affected.join(keys, replaced & _replaceable(key), "left_anti")
+    if few:
+        seasons, keys = F.broadcast(seasons), F.broadcast(keys)
+    affected = stored.join(seasons, stored["season"].eqNullSafe(seasons["season"]), "left_semi")
+    kept = affected.join(keys, _same_key(key, "_a_") & _replaceable(key), "left_anti")
     inserts = with_new_ids(applied.where(F.col("stored_id").isNull()), stored)
     updates = applied.where(F.col("stored_id").isNotNull()).withColumn("id", F.col("stored_id"))
     written = stamped(inserts.unionByName(updates), loaded_at).select(
